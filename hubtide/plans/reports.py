@@ -333,7 +333,9 @@ def _time_to_close(events: DataFrame, event_type: str, number_path: str,
               T.StructField("pull_request", T.StructType(
                   [T.StructField("merged", T.BooleanType())]))]
     p = F.from_json("payload", T.StructType(fields))
-    base = unique_events(events.where(F.col("type") == event_type)).select(
+    # Repeated deliveries cannot change the earliest open or close time,
+    # so no deduplication is needed here.
+    base = events.where(F.col("type") == event_type).select(
         F.col("repo.id").cast("bigint").alias("repo_id"), "created_at",
         p.alias("p"))
     base = base.select("repo_id", "created_at",
