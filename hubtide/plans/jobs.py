@@ -200,3 +200,42 @@ __all__ = ["day_activity", "load_day", "backfill_range", "reload_day",
            "upsert_activity", "dedup_activity", "land_raw", "read_landed",
            "quarantine_bad_lines", "history_reconciliation",
            "schema_drift_report", "dedup_source", "read_activity"]
+
+
+class DailyRunResult:
+    """Outputs of :func:`daily_run`: the activity table after the load and
+    the side reports (completeness audit, mart totals, freshness row)."""
+
+    def __init__(self, activity: DataFrame, audit: DataFrame, marts: DataFrame,
+                 freshness: DataFrame):
+        self.activity = activity
+        self.audit = audit
+        self.marts = marts
+        self.freshness = freshness
+
+
+def daily_run(spark: SparkSession, lake: str, day, as_of, table: str,
+              listing: DataFrame, reports: str, warn_after: int = 3600,
+              error_after: int = 86400) -> DailyRunResult:
+    """The scheduled end-to-end run for one day.
+
+    Steps, in order, each only after the previous one succeeded: audit the
+    day's 24 hourly files (written to ``reports/audit``), reload the day
+    idempotently, rebuild the summary marts under ``reports/marts`` and
+    compute the freshness row (``reports/freshness``).  Missing hours are
+    reported by the audit, not treated as a failure.
+    """
+    from hubtide.plans.marts import refresh_marts
+    from hubtide.plans.quality import audit_hours, source_freshness
+    root = reports.rstrip("/")
+    audit = audit_hours(spark, lake, listing, day, day)
+    audit.write.mode("overwrite").parquet(f"{root}/audit")
+    reload_day(spark, lake, day, table)
+    activity = read_activity(spark, table)
+    marts = refresh_marts(spark, activity, f"{root}/marts")
+    marts.write.mode("overwrite").parquet(f"{root}/mart_totals")
+    fresh = source_freshness(activity, as_of, warn_after, error_after)
+    fresh.write.mode("overwrite").parquet(f"{root}/freshness")
+    return DailyRunResult(activity, spark.read.parquet(f"{root}/audit"),
+                          spark.read.parquet(f"{root}/mart_totals"),
+                          spark.read.parquet(f"{root}/freshness"))
