@@ -224,3 +224,18 @@ def source_freshness(spark, root, as_of: str = "2024-03-02 00:00:00",
                      warn_after: int = 60, error_after: int = 3600):
     return quality.source_freshness(_history(spark, root), as_of, warn_after,
                                     error_after)
+
+
+def repo_actor_components(spark, root):
+    from hubtide.plans.graphs import repo_actor_components as run
+    return run(_events(spark, root))
+
+
+def repo_rank(spark, root):
+    from hubtide.plans.graphs import repo_rank as run
+    return run(_events(spark, root))
+
+
+def fork_lineage(spark, root):
+    from hubtide.plans.graphs import fork_lineage as run
+    return run(_events(spark, root))
