@@ -13,13 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubtide.session import shared_dir
-
-
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isEmpty():
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+from hubtide.session import ensure_rdd_checkpoint_dir as _ensure_checkpoint_dir
 
 
 def bipartite_components(edges: DataFrame, max_rounds: int = 10_000,

@@ -239,3 +239,18 @@ def repo_rank(spark, root):
 def fork_lineage(spark, root):
     from hubtide.plans.graphs import fork_lineage as run
     return run(_events(spark, root))
+
+
+def bot_classifier(spark, root):
+    from hubtide.plans.models import bot_classifier as run
+    return run(_events(spark, root), read_table(spark, root, "actor_labels"))
+
+
+def actor_activity_clusters(spark, root):
+    from hubtide.plans.models import actor_activity_clusters as run
+    return run(_events(spark, root))
+
+
+def daily_volume_forecast(spark, root):
+    from hubtide.plans.models import daily_volume_forecast as run
+    return run(_events(spark, root), _history(spark, root))

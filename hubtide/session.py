@@ -81,3 +81,11 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the shared checkpoint folder when
+    the context has no checkpoint directory yet."""
+    sc = spark.sparkContext
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
