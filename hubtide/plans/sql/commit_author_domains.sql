@@ -2,7 +2,7 @@ WITH p AS (SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY CAST(regexp_extract(lake_file, 'data/(\d{4}-\d{2}-\d{2})/', 1) AS DATE), CAST(regexp_extract(lake_file, '-(\d{1,2})\.json\.gz$', 1) AS INTEGER), lake_file,
         type NULLS LAST, created_at NULLS LAST, actor NULLS LAST, repo NULLS LAST,
         payload NULLS LAST, public NULLS LAST, org NULLS LAST) AS rn
-    FROM hub_events WHERE id IS NOT NULL AND type = 'PushEvent') WHERE rn = 1),
+    FROM (SELECT * REPLACE (timezone('UTC', created_at) AS created_at) FROM hub_events) hub_events WHERE id IS NOT NULL AND type = 'PushEvent') WHERE rn = 1),
   c AS (SELECT id AS event_id, repo.id AS repo_id,
                json_transform(json_extract(payload, '$.commits'),
                  '[{"sha":"VARCHAR","author":{"email":"VARCHAR","name":"VARCHAR"},"message":"VARCHAR","distinct":"BOOLEAN"}]') AS cs

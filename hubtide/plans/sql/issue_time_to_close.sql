@@ -4,7 +4,7 @@ WITH b AS (
                 THEN CAST(json_extract_string(payload, '$.issue.number') AS BIGINT) END AS number,
            json_extract_string(payload, '$.action') AS action,
            coalesce(TRY_CAST(json_extract(payload, '$.pull_request.merged') AS BOOLEAN), false) AS merged
-    FROM hub_events WHERE type = 'IssuesEvent'),
+    FROM (SELECT * REPLACE (timezone('UTC', created_at) AS created_at) FROM hub_events) hub_events WHERE type = 'IssuesEvent'),
   f AS (SELECT * FROM b WHERE repo_id IS NOT NULL AND created_at IS NOT NULL AND number IS NOT NULL),
   o AS (SELECT repo_id, number, min(created_at) AS opened_at FROM f WHERE action = 'opened' GROUP BY 1, 2),
   c AS (SELECT o.repo_id, o.number, f.created_at AS closed_at, f.merged,

@@ -1,6 +1,6 @@
 WITH w AS (SELECT CAST(created_at AS DATE) AS day, repo.id AS repo_id, actor.id AS aid, created_at,
                   repo.name AS name
-           FROM hub_events WHERE type = 'WatchEvent' AND created_at IS NOT NULL
+           FROM (SELECT * REPLACE (timezone('UTC', created_at) AS created_at) FROM hub_events) hub_events WHERE type = 'WatchEvent' AND created_at IS NOT NULL
              AND repo.id IS NOT NULL AND actor.id IS NOT NULL),
   s AS (SELECT day, repo_id, count(DISTINCT aid) AS stars FROM w GROUP BY 1, 2),
   n AS (SELECT day, repo_id, name AS repo_name FROM (

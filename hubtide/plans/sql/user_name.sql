@@ -1 +1 @@
-SELECT id, actor.login AS user_name FROM hub_events
+SELECT id, actor.login AS user_name FROM (SELECT * REPLACE (timezone('UTC', created_at) AS created_at) FROM hub_events) hub_events
