@@ -73,19 +73,26 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     # Each edge carries the share of its endpoint's score it passes on.
     w = (e.join(a_deg, "actor").join(r_deg, "repo")
          .select("actor", "repo", (1.0 / F.col("a_deg")).alias("w_a"),
-                 (1.0 / F.col("r_deg")).alias("w_r"))).checkpoint()
-    counts = w.agg(F.countDistinct("actor").alias("a"), F.countDistinct("repo").alias("r")).first()
+                 (1.0 / F.col("r_deg")).alias("w_r")))
+    # Two copies of the edges, hash-partitioned like the score vectors the
+    # aggregates produce, so each sweep shuffles only the messages.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    w_by_actor = w.repartition(parts, "actor").checkpoint()
+    w_by_repo = w.repartition(parts, "repo").checkpoint()
+    counts = w_by_actor.agg(F.countDistinct("actor").alias("a"),
+                            F.countDistinct("repo").alias("r")).first()
     n = counts["a"] + counts["r"]
     base = (1.0 - damping) / n
-    a_rank = a_deg.select(F.col("actor"), F.lit(1.0 / n).alias("rank")).checkpoint()
+    a_rank = (a_deg.select(F.col("actor"), F.lit(1.0 / n).alias("rank"))
+              .repartition(parts, "actor").checkpoint())
 
     def to_repos(a):
-        return (w.join(a, "actor").groupBy("repo")
+        return (w_by_actor.join(a, "actor").groupBy("repo")
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("w_a") * F.col("rank")))
                      .alias("rank")))
 
     def to_actors(r):
-        return (w.join(r, "repo").groupBy("actor")
+        return (w_by_repo.join(r, "repo").groupBy("actor")
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("w_r") * F.col("rank")))
                      .alias("rank")))
 
