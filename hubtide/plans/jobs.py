@@ -16,7 +16,7 @@ from hubtide.operators.flatten import to_activity
 from hubtide.plans.warehouse import (append_activity, cluster_by_time,
                                      replace_source_days)
 from hubtide.schema import ACTIVITY_COLUMNS, FLAT_COLUMNS
-from hubtide.sources.lake import (day_range, existing_paths, non_blank,
+from hubtide.sources.lake import (day_folder, day_range, existing_paths, non_blank,
                                   parse_lines, scan_day, scan_days, scan_lines)
 from hubtide.sources.tables import read_activity
 
@@ -45,12 +45,11 @@ def backfill_range(spark: SparkSession, lake: str, first, last,
     """Load an inclusive range of lake days in one scan, replacing whatever
     earlier loads left for those source days.  Days without a folder are
     skipped; a reversed range is an error.  Returns the days loaded."""
-    days = day_range(first, last)
-    events = scan_days(spark, lake, days, with_file=True)
-    if events is None:
+    loaded = [d for d in day_range(first, last)
+              if existing_paths(spark, [day_folder(lake, d)])]
+    if not loaded:
         return []
-    loaded = [d for d, p in zip(days, [f"{lake.rstrip('/')}/data/{d.isoformat()}" for d in days])
-              if existing_paths(spark, [p])]
+    events = scan_days(spark, lake, loaded, with_file=True)
     replace_source_days(spark, table, to_activity(events), loaded)
     return loaded
 

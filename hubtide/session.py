@@ -46,12 +46,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs stage intermediate tables and stream checkpoints below it, because
     it is the one location every executor can reach and that survives the
-    loss of an executor.  Raises when the session names none.
+    loss of an executor.  On a cluster the session must name it.  In local
+    mode (one machine, so a local folder is shared by every executor
+    thread) a fresh temporary folder is used when none is named.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        path = tempfile.mkdtemp(prefix="hubtide-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
