@@ -29,16 +29,24 @@ def is_hourly_file(name) -> Column:
             & folder.try_cast("date").isNotNull())
 
 
+#: Pattern of a landed file: ``.../source_day=D/source_hour=H/part-...``.
+LANDED_FILE = r"source_day=(\d{4}-\d{2}-\d{2})/source_hour=(\d{1,2})/[^/]+$"
+
+
 def source_day_of(name) -> Column:
-    """Lake day of a file, from its folder name."""
+    """Lake day of a file, from its folder name (either lake layout)."""
     day = F.regexp_extract(_col(name), HOURLY_FILE, 1)
-    return F.when(day != "", day.try_cast("date"))
+    landed = F.regexp_extract(_col(name), LANDED_FILE, 1)
+    return (F.when(day != "", day.try_cast("date"))
+            .when(landed != "", landed.try_cast("date")))
 
 
 def source_hour_of(name) -> Column:
-    """Hour of a file, from its name, as an integer."""
+    """Hour of a file, from its name, as an integer (either lake layout)."""
     hour = F.regexp_extract(_col(name), HOURLY_FILE, 3)
-    return F.when(hour != "", hour.try_cast("int"))
+    landed = F.regexp_extract(_col(name), LANDED_FILE, 2)
+    return (F.when(hour != "", hour.try_cast("int"))
+            .when(landed != "", landed.try_cast("int")))
 
 
 def file_hour_start(name) -> Column:

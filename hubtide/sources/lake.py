@@ -103,6 +103,25 @@ def parse_lines(lines: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
                          reason.alias("reason"))
 
 
+def list_lake(spark: SparkSession, lake: str) -> DataFrame:
+    """Object listing of the lake's day folders (``object_name``,
+    ``length``, ``modification_time``), taken from file metadata only: the
+    file contents are never read."""
+    files = (spark.read.format("binaryFile")
+             .load(f"{lake.rstrip('/')}/data/*")
+             .select("path", "length", "modificationTime"))
+    return files.select(object_name(F.col("path")).alias("object_name"),
+                        F.col("length"), F.col("modificationTime").alias("modification_time"))
+
+
+def scan_landed(spark: SparkSession, landed: str) -> DataFrame:
+    """Events of a lake re-organised by ``land_raw``
+    (``source_day=D/source_hour=H`` folders), with the same file columns
+    as the hourly layout."""
+    lines = scan_lines(spark, f"{landed.rstrip('/')}/source_day=*/source_hour=*/*")
+    return parse_lines(lines, ["source_day", "source_hour"])
+
+
 def scan_permissive(spark: SparkSession, paths) -> DataFrame:
     """Events of the given files with the ``corrupt`` flag; never fails on
     content."""
