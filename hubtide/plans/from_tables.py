@@ -254,3 +254,11 @@ def actor_activity_clusters(spark, root):
 def daily_volume_forecast(spark, root):
     from hubtide.plans.models import daily_volume_forecast as run
     return run(_events(spark, root), _history(spark, root))
+
+
+def repo_contributor_concurrency(spark, root):
+    return reports.repo_contributor_concurrency(_events(spark, root))
+
+
+def org_bus_factor(spark, root):
+    return reports.org_bus_factor(_events(spark, root))

@@ -543,4 +543,49 @@ def stratified_event_sample(events: DataFrame, fraction: float = 0.01,
         "id", "type", "created_at")
 
 
+
+# --- contributor structure -------------------------------------------------------------
+
+def repo_contributor_concurrency(events: DataFrame) -> DataFrame:
+    """Per repository: the most distinct actors active in any one UTC hour,
+    the earliest hour reaching it, and how many hours had activity.  Bursts
+    of many actors in one hour point at coordinated or automated pushes."""
+    per_hour = (events.where(F.col("repo.id").isNotNull() & F.col("actor.id").isNotNull()
+                             & F.col("created_at").isNotNull())
+                .groupBy(F.col("repo.id").cast("bigint").alias("repo_id"),
+                         utc_hour_start("created_at").alias("hour"))
+                .agg(F.countDistinct("actor.id").alias("actors")))
+    best = per_hour.groupBy("repo_id").agg(
+        F.min(F.struct((-F.col("actors")).alias("neg"), "hour")).alias("b"),
+        F.count(F.lit(1)).alias("active_hours"))
+    return best.select("repo_id", (-F.col("b.neg")).alias("peak_actors"),
+                       F.col("b.hour").alias("peak_hour"), "active_hours")
+
+
+def org_bus_factor(events: DataFrame) -> DataFrame:
+    """Per organisation with pushed commits: total commits, contributing
+    actors, and the bus factor, the fewest actors whose commits make up at
+    least half of the organisation's total (largest contributors first)."""
+    pushes = unique_pushes(events).where(F.col("org.id").isNotNull()
+                                         & F.col("actor.id").isNotNull())
+    per_actor = pushes.groupBy(F.col("org.id").alias("org_id"),
+                               F.col("actor.id").alias("actor_id")).agg(
+        F.sum("count_commits").alias("commits"),
+        F.max(F.struct("created_at", F.col("org.login").alias("l"))).alias("latest"))
+    w = Window.partitionBy("org_id").orderBy(F.col("commits").desc(), "actor_id")
+    ranked = per_actor.select(
+        "org_id", "commits", "latest",
+        F.row_number().over(w).alias("n"),
+        F.sum("commits").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running"),
+        F.sum("commits").over(Window.partitionBy("org_id")).alias("total"))
+    out = ranked.groupBy("org_id").agg(
+        F.max("latest")["l"].alias("org_login"),
+        F.first("total").alias("commits"),
+        F.count(F.lit(1)).alias("contributors"),
+        F.min(F.when(F.col("running") * 2 >= F.col("total"), F.col("n"))).alias("bus_factor"))
+    return out.where(F.col("commits") > 0).select(
+        "org_id", "org_login", F.col("commits").cast("bigint"), "contributors",
+        F.col("bus_factor").cast("int"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]
