@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hubtide.session import materialize
+
 
 def assign_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
                     tiebreak: str, chunk_seconds: int = 3600) -> DataFrame:
@@ -24,8 +26,12 @@ def assign_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(ts, tiebreak)
     gap_us = gap_seconds * 1_000_000
     prev = F.lag(secs).over(in_chunk)
-    flagged = chunked.withColumn(
-        "_inner_start", F.when(prev.isNotNull() & (secs - prev > gap_us), 1).otherwise(0))
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    inner = F.when(prev.isNotNull() & (secs - prev > gap_us), 1).otherwise(0)
+    # Both branches below (per-chunk summary and per-row numbering) read
+    # the windowed rows, so they are computed once.
+    flagged = materialize(chunked.withColumn("_inner_start", inner)
+                          .withColumn("_inner_so_far", F.sum(inner).over(running)))
     summary = flagged.groupBy(key, "_chunk").agg(
         F.min(secs).alias("_first"), F.max(secs).alias("_last"),
         F.sum("_inner_start").alias("_inner"))
@@ -37,9 +43,7 @@ def assign_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
     summary = summary.withColumn(
         "_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(
             over_chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    rows = flagged.withColumn("_inner_so_far", F.sum("_inner_start").over(running))
-    joined = rows.join(summary.select(key, "_chunk", "_opens", "_before"),
+    joined = flagged.join(summary.select(key, "_chunk", "_opens", "_before"),
                        [key, "_chunk"])
     return joined.withColumn(
         "session_no",

@@ -23,6 +23,7 @@ from hubtide.operators.flatten import drop_nested, events_from_table, flatten_ev
 from hubtide.operators.sample import stratified_sample
 from hubtide.operators.sessions import assign_sessions
 from hubtide.operators.topk import top_k_with_ties
+from hubtide.session import materialize
 
 EVENT_ROW = ["type", "created_at", "actor", "repo", "payload", "public", "org"]
 
@@ -164,8 +165,8 @@ def bot_activity_share(events: DataFrame) -> DataFrame:
 def payload_key_inventory(events: DataFrame) -> DataFrame:
     """Per type, which top-level payload keys occur and in what share of
     the type's distinct ids."""
-    uniq = unique_events(events).select(
-        "id", "type", F.json_object_keys("payload").alias("keys"))
+    uniq = materialize(unique_events(events).select(
+        "id", "type", F.json_object_keys("payload").alias("keys")))
     per_type = uniq.groupBy("type").agg(F.count(F.lit(1)).alias("type_events"))
     keys = uniq.select("id", "type", F.explode(F.array_distinct("keys")).alias("key"))
     per_key = keys.groupBy("type", "key").agg(F.count(F.lit(1)).alias("events"))
@@ -377,8 +378,8 @@ def issue_time_to_close(events: DataFrame) -> DataFrame:
 def rolling_active_users_7d(events: DataFrame) -> DataFrame:
     """Distinct actors per day and over the trailing seven days, for every
     day from the first to the last event date."""
-    seen = first_seen_rows(events).select(utc_date("created_at").alias("day"),
-                                          "actor_id").distinct()
+    seen = materialize(first_seen_rows(events).select(
+        utc_date("created_at").alias("day"), "actor_id").distinct())
     daily = seen.groupBy("day").agg(F.count(F.lit(1)).alias("daily_actors"))
     spread = seen.select(F.explode(F.sequence(F.col("day"), F.date_add("day", 6)))
                          .alias("day"), "actor_id").distinct()
@@ -407,7 +408,8 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     each later week."""
     seen = first_seen_rows(events).select("actor_id",
                                           utc_week_start("created_at").alias("week"))
-    active = seen.distinct()
+    active = materialize(seen.distinct())
+    seen = active
     cohort = seen.groupBy("actor_id").agg(F.min("week").alias("cohort_week"))
     sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     # One scalar: the last week with data bounds every cohort's offsets.

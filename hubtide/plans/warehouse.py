@@ -113,10 +113,13 @@ def replace_source_days(spark: SparkSession, table: str, rows: DataFrame,
                     f"(source_day = DATE'{day.isoformat()}', event_date) "
                     f"SELECT {', '.join(data_cols)}, event_date FROM {view} "
                     f"WHERE source_day = DATE'{day.isoformat()}'")
+    except Exception as exc:
+        raise RuntimeError(f"replacing source days failed; staged rows kept at {stage}") from exc
     finally:
         spark.catalog.dropTempView(view)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        remove_own_path(spark, stage)
+    # Only a completed swap may drop the staged copy.
+    remove_own_path(spark, stage)
 
 
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
@@ -131,8 +134,10 @@ def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
         with writer_lock(spark, table):
             (read_activity(spark, stage).write.mode("overwrite")
              .partitionBy(*PARTITION_COLUMNS).parquet(table))
-    finally:
-        remove_own_path(spark, stage)
+    except Exception as exc:
+        raise RuntimeError(f"rewriting {table} failed; staged rows kept at {stage}") from exc
+    # Only a completed rewrite may drop the staged copy.
+    remove_own_path(spark, stage)
 
 
 def copy_table(src: DataFrame, table: str) -> None:

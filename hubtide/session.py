@@ -95,3 +95,13 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used where a plan would otherwise recompute the same shuffle for
+    several branches; the result survives executor loss and cuts lineage.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
