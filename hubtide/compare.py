@@ -1,4 +1,4 @@
-"""Row-by-row comparison of a Spark result with a DuckDB reference query.
+"""Row-by-row comparison of a Spark result with a DuckDB query over the same tables.
 
 Used by the test-suite: both sides are turned into sorted lists of
 normalised tuples (timestamps as naive UTC, floats rounded, lists as

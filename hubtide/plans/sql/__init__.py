@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several reports return.
+"""DuckDB SQL stating what several reports return.
 
 Each ``<name>.sql`` file computes the same result as the report of that
 name over the stored tables registered as views (``hub_events``,
@@ -14,10 +14,10 @@ _HERE = Path(__file__).parent
 
 
 def names() -> list[str]:
-    """Reports that have reference SQL."""
+    """Reports that have DuckDB SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
 def load(name: str) -> str:
-    """The reference SQL of one report."""
+    """The DuckDB SQL of one report."""
     return (_HERE / f"{name}.sql").read_text()

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns exactly what DuckDB returns on
+"""Every report with DuckDB SQL returns exactly what DuckDB returns on
 the same tables: the regular tables and the small table set with NULLs,
 repeated rows and repeated keys."""
 
@@ -19,7 +19,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_duckdb_sql(spark, tables, name):
     root, con = tables
     df = getattr(from_tables, name)(spark, root)
     only_spark, only_sql, s_cols, d_cols = compare.diff(df, con, refsql.load(name))
