@@ -61,7 +61,7 @@ def reload_day(spark: SparkSession, lake: str, day, table: str) -> None:
     equals the day.  A missing folder fails before anything is written.
     """
     rows = day_activity(spark, lake, day)
-    replace_source_days(spark, table, rows, [str(day)])
+    replace_source_days(spark, table, rows, [str(day)], stage_rows=False)
 
 
 def dedup_source(rows: DataFrame) -> DataFrame:

@@ -520,9 +520,9 @@ def approx_top_repos(events: DataFrame, support: float = 0.01,
     reported from ``support - error / 2`` of the rows upward.
     """
     base = events.where(F.col("repo.id").isNotNull())
-    n = base.count()
-    per = base.groupBy(F.col("repo.id").cast("bigint").alias("repo_id")).agg(
-        F.count(F.lit(1)).alias("events"))
+    per = materialize(base.groupBy(F.col("repo.id").cast("bigint").alias("repo_id")).agg(
+        F.count(F.lit(1)).alias("events")))
+    n = per.agg(F.sum("events")).first()[0] or 0
     return per.where(F.col("events") >= F.lit(n * (support - error / 2)))
 
 

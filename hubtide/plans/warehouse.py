@@ -87,7 +87,7 @@ def _register(spark: SparkSession, table: str, fmt: str) -> str:
 
 
 def replace_source_days(spark: SparkSession, table: str, rows: DataFrame,
-                        days, fmt: str = "parquet") -> None:
+                        days, fmt: str = "parquet", stage_rows: bool = True) -> None:
     """Make ``rows`` the full content of the given source days.
 
     Every partition of those source days is replaced; a day listed in
@@ -114,12 +114,14 @@ def replace_source_days(spark: SparkSession, table: str, rows: DataFrame,
                     f"SELECT {', '.join(data_cols)}, event_date FROM {view} "
                     f"WHERE source_day = DATE'{day.isoformat()}'")
     except Exception as exc:
-        raise RuntimeError(f"replacing source days failed; staged rows kept at {stage}") from exc
+        where = f"; staged rows kept at {stage}" if stage else ""
+        raise RuntimeError(f"replacing source days failed{where}") from exc
     finally:
         spark.catalog.dropTempView(view)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     # Only a completed swap may drop the staged copy.
-    remove_own_path(spark, stage)
+    if stage:
+        remove_own_path(spark, stage)
 
 
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
