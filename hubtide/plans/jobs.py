@@ -214,12 +214,13 @@ class DailyRunResult:
 
 
 def daily_run(spark: SparkSession, lake: str, day, as_of, table: str,
-              listing: DataFrame, reports: str, warn_after: int = 3600,
+              listing: DataFrame | None, reports: str, warn_after: int = 3600,
               error_after: int = 86400) -> DailyRunResult:
     """The scheduled end-to-end run for one day.
 
     Steps, in order, each only after the previous one succeeded: audit the
-    day's 24 hourly files (written to ``reports/audit``), reload the day
+    day's 24 hourly files against ``listing`` (the object inventory; None
+    takes it from the lake's file metadata), written to ``reports/audit``, reload the day
     idempotently, rebuild the summary marts under ``reports/marts`` and
     compute the freshness row (``reports/freshness``).  Missing hours are
     reported by the audit, not treated as a failure.
