@@ -6,7 +6,6 @@ import math
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from hubtide.operators.graph import bipartite_components, bipartite_pagerank, chain_roots
 from hubtide.operators.sample import stratified_sample
