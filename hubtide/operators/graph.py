@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubtide.session import conf_override, partitions_for
 from hubtide.session import ensure_rdd_checkpoint_dir as _ensure_checkpoint_dir
 
 
@@ -31,6 +32,12 @@ def bipartite_components(edges: DataFrame, max_rounds: int = 10_000,
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
     e = edges.select("actor", "repo").distinct().checkpoint()
+    parts = partitions_for(spark, e.count())
+    with conf_override(spark, "spark.sql.shuffle.partitions", str(parts)):
+        return _components_rounds(e, max_rounds, checkpoint_every)
+
+
+def _components_rounds(e: DataFrame, max_rounds: int, checkpoint_every: int):
     repo_lab = e.select(F.col("repo").alias("node")).distinct() \
         .withColumn("label", F.col("node"))
     for i in range(max_rounds):
@@ -67,7 +74,14 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     """
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
-    e = edges.select("actor", "repo").distinct()
+    e = edges.select("actor", "repo").distinct().checkpoint()
+    parts = partitions_for(spark, e.count())
+    with conf_override(spark, "spark.sql.shuffle.partitions", str(parts)):
+        return _pagerank_sweeps(e, damping, rel_tol, max_sweeps, checkpoint_every, parts)
+
+
+def _pagerank_sweeps(e: DataFrame, damping: float, rel_tol: float, max_sweeps: int,
+                     checkpoint_every: int, parts: int):
     a_deg = e.groupBy("actor").agg(F.count(F.lit(1)).alias("a_deg"))
     r_deg = e.groupBy("repo").agg(F.count(F.lit(1)).alias("r_deg"))
     # Each edge carries the share of its endpoint's score it passes on.
@@ -76,14 +90,19 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
                  (1.0 / F.col("r_deg")).alias("w_r")))
     # Two copies of the edges, hash-partitioned like the score vectors the
     # aggregates produce, so each sweep shuffles only the messages.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     w_by_actor = w.repartition(parts, "actor").checkpoint()
     w_by_repo = w.repartition(parts, "repo").checkpoint()
     counts = w_by_actor.agg(F.countDistinct("actor").alias("a"),
                             F.countDistinct("repo").alias("r")).first()
     n = counts["a"] + counts["r"]
     base = (1.0 - damping) / n
-    a_rank = (a_deg.select(F.col("actor"), F.lit(1.0 / n).alias("rank"))
+    # Start near the answer: without teleport the walk on an undirected
+    # graph settles at degree / (2 * edges), so begin from the teleport
+    # share plus the damped degree share (the stopping rule below is based
+    # on observed change, so the start only affects speed).
+    n_edges = w_by_actor.count()
+    a_rank = (a_deg.select(F.col("actor"), (F.lit(base) + F.lit(damping) * F.col("a_deg")
+                                              / F.lit(2.0 * n_edges)).alias("rank"))
               .repartition(parts, "actor").checkpoint())
 
     def to_repos(a):
@@ -134,6 +153,11 @@ def chain_roots(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     _ensure_checkpoint_dir(spark)
     n = links.count()
+    with conf_override(spark, "spark.sql.shuffle.partitions", str(partitions_for(spark, n))):
+        return _jump_rounds(links, n)
+
+
+def _jump_rounds(links: DataFrame, n: int) -> DataFrame:
     state = links.select("child", "parent", F.col("parent").alias("ptr"),
                          F.lit(1).cast("bigint").alias("dist")).checkpoint()
     i = 0

@@ -105,3 +105,10 @@ def materialize(df):
     """
     ensure_rdd_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 2_000_000) -> int:
+    """Shuffle partitions for ``rows`` rows: about ``rows_per_partition``
+    each, never more than the session's ``spark.sql.shuffle.partitions``."""
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-rows // rows_per_partition)))
