@@ -105,10 +105,11 @@ def land_raw(spark: SparkSession, lake: str, out: str, files=None) -> None:
     """Copy raw lake lines, unparsed and byte for byte, into gzip text files
     partitioned by ``source_day`` and ``source_hour``.
 
-    ``files`` lists the files to land (all hourly files when None).  Every
+    ``files`` lists the files or folders to land (every day folder when
+    None).  Every
     line is kept, blank and broken ones included; nothing is deduplicated.
     """
-    paths = files or [f"{lake.rstrip('/')}/data/*/*.json.gz"]
+    paths = files or [f"{lake.rstrip('/')}/data/*"]
     lines = scan_lines(spark, paths)
     (lines.select("line", "source_day", "source_hour")
      .write.mode("errorifexists").option("compression", "gzip")
