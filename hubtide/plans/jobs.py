@@ -87,10 +87,9 @@ def upsert_activity(spark: SparkSession, table: str, source: DataFrame) -> None:
     matched_days = target.join(ids, "id", "left_semi").select("source_day")
     days = [r.source_day for r in
             matched_days.union(src.select("source_day")).distinct().collect()]
+    # The anti-join keeps rows whose id is NULL (NULL never matches).
     kept = (target.where(F.col("source_day").isin(days))
             .join(ids, "id", "left_anti"))
-    kept = kept.unionByName(
-        target.where(F.col("source_day").isin(days) & F.col("id").isNull()))
     replace_source_days(spark, table, kept.unionByName(src), days)
 
 
