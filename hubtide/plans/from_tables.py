@@ -262,3 +262,7 @@ def repo_contributor_concurrency(spark, root):
 
 def org_bus_factor(spark, root):
     return reports.org_bus_factor(_events(spark, root))
+
+
+def pr_merge_rate(spark, root):
+    return reports.pr_merge_rate(_events(spark, root))

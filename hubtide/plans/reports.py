@@ -589,4 +589,20 @@ def org_bus_factor(events: DataFrame) -> DataFrame:
         F.col("bus_factor").cast("int"))
 
 
+def pr_merge_rate(events: DataFrame) -> DataFrame:
+    """Per repository: pull requests opened in the span, how many were
+    closed afterwards, how many of those merged, the merge rate among
+    closed ones and the mean whole seconds from opening to first close."""
+    prs = pr_time_to_close(events)
+    closed = F.col("closed_at").isNotNull()
+    out = prs.groupBy("repo_id").agg(
+        F.count(F.lit(1)).alias("opened"),
+        F.count_if(closed).alias("closed"),
+        F.count_if(closed & F.col("merged")).alias("merged"),
+        F.avg("seconds_to_close").alias("mean_seconds_to_close"))
+    return out.select("repo_id", "opened", "closed", "merged",
+                      F.when(F.col("closed") > 0, F.col("merged") / F.col("closed"))
+                      .alias("merge_rate"), "mean_seconds_to_close")
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]
