@@ -2,7 +2,7 @@
 report: each takes ``(spark, root)`` where ``root`` holds
 ``<table>.parquet`` folders (``hub_events``, ``activity_history``,
 ``actor_labels`` ...).  Parameters documented on each report take their
-usual values here."""
+usual values here; hour grids span the lake's days named by the events."""
 
 from __future__ import annotations
 
@@ -13,11 +13,6 @@ from hubtide.plans.warehouse import cluster_by_time as _cluster
 from hubtide.session import configure
 from hubtide.sources.tables import read_table
 
-#: The lake's span, used by the hour-grid reports.
-FIRST_HOUR = "2024-03-01 00:00:00"
-LAST_HOUR = "2024-03-28 23:00:00"
-
-
 def _events(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     return read_table(spark, root, "hub_events")
@@ -157,11 +152,13 @@ def repo_star_running_total(spark, root):
 
 
 def hourly_change(spark, root):
-    return reports.hourly_change(spark, _events(spark, root), FIRST_HOUR, LAST_HOUR)
+    events = _events(spark, root)
+    return reports.hourly_change(spark, events, *reports.lake_hours(events))
 
 
 def volume_anomalies(spark, root):
-    return reports.volume_anomalies(spark, _events(spark, root), FIRST_HOUR, LAST_HOUR)
+    events = _events(spark, root)
+    return reports.volume_anomalies(spark, events, *reports.lake_hours(events))
 
 
 def repo_first_last_seen(spark, root):

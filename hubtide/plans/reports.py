@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from hubtide.functions.columns import (count_commits, payload_map,
                                        payload_value, repo_name, repo_owner)
+from hubtide.functions.lake import source_day_of
 from hubtide.functions.time import (event_day, event_weekday, utc_date,
                                     utc_hour, utc_hour_start, utc_week_start)
 from hubtide.operators.dedup import first_delivery
@@ -456,6 +457,17 @@ def repo_star_running_total(events: DataFrame) -> DataFrame:
                           F.sum("new_stars").over(running).cast("bigint").alias("total_stars"))
 
 
+def lake_hours(events: DataFrame) -> tuple[str, str]:
+    """First and last hour of the lake the events were delivered in: from
+    00:00 of the first lake day named by ``lake_file`` to 23:00 of the last
+    (one small aggregate)."""
+    span = events.agg(F.min(source_day_of(F.col("lake_file"))).alias("lo"),
+                      F.max(source_day_of(F.col("lake_file"))).alias("hi")).first()
+    if span["lo"] is None:
+        raise ValueError("no lake files named by the events")
+    return f"{span['lo'].isoformat()} 00:00:00", f"{span['hi'].isoformat()} 23:00:00"
+
+
 def hourly_counts(spark: SparkSession, events: DataFrame, first_hour: str,
                   last_hour: str) -> DataFrame:
     """Distinct ids per UTC hour for every hour of an inclusive range
