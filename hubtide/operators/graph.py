@@ -59,8 +59,8 @@ def _components_rounds(e: DataFrame, max_rounds: int, checkpoint_every: int):
     raise RuntimeError("component labels did not settle")
 
 
-def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 2e-5,
-                       max_sweeps: int = 10_000, checkpoint_every: int = 8) -> tuple[DataFrame, DataFrame]:
+def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 5e-5,
+                       max_sweeps: int = 10_000, checkpoint_every: int = 6) -> tuple[DataFrame, DataFrame]:
     """PageRank over a bipartite graph whose edges link both ways.
 
     ``edges`` has columns ``actor`` and ``repo`` (one unweighted edge each
