@@ -93,26 +93,42 @@ def replace_source_days(spark: SparkSession, table: str, rows: DataFrame,
     Every partition of those source days is replaced; a day listed in
     ``days`` with no rows ends up empty; all other source days are left as
     they are.  ``rows`` are computed once (staged in the shared checkpoint
-    folder, which also cuts their lineage) and each day is then swapped in
-    with a static-partition overwrite.
+    folder, which also cuts their lineage).  One day is swapped in with a
+    static-partition overwrite; several days with one dynamic-partition
+    overwrite followed by clearing the partitions the new rows no longer
+    fill.  If a swap fails, the staged rows are kept and the error names
+    their folder, so the load can be finished from them.
+
+    ``stage_rows=False`` skips the staged copy for a single day whose rows
+    do not read the table itself (a plain reload): the day is then
+    overwritten straight from ``rows``.
     """
     days = sorted({dt.date.fromisoformat(str(d)) for d in days})
-    stage = scratch_path(spark, "stage")
-    _ordered(rows).write.partitionBy(*PARTITION_COLUMNS).parquet(stage)
-    staged = read_activity(spark, stage)
+    direct = not stage_rows and len(days) == 1
+    stage = None if direct else scratch_path(spark, "stage")
+    if direct:
+        staged = _ordered(rows)
+    else:
+        _ordered(rows).write.partitionBy(*PARTITION_COLUMNS).parquet(stage)
+        staged = read_activity(spark, stage)
     name = _register(spark, table, fmt)
     view = f"hubtide_stage_{uuid.uuid4().hex}"
-    data_cols = [c for c in ACTIVITY_COLUMNS if c not in PARTITION_COLUMNS]
+    data_cols = ", ".join(c for c in ACTIVITY_COLUMNS if c not in PARTITION_COLUMNS)
+
+    def swap_day(day):
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION "
+                  f"(source_day = DATE'{day.isoformat()}', event_date) "
+                  f"SELECT {data_cols}, event_date FROM {view} "
+                  f"WHERE source_day = DATE'{day.isoformat()}'")
     try:
-        with writer_lock(spark, table), conf_override(
-                spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+        with writer_lock(spark, table):
             staged.createOrReplaceTempView(view)
-            for day in days:
-                spark.sql(
-                    f"INSERT OVERWRITE {name} PARTITION "
-                    f"(source_day = DATE'{day.isoformat()}', event_date) "
-                    f"SELECT {', '.join(data_cols)}, event_date FROM {view} "
-                    f"WHERE source_day = DATE'{day.isoformat()}'")
+            if direct or len(days) == 1:
+                with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+                    for day in days:
+                        swap_day(day)
+            else:
+                _swap_many(spark, name, view, data_cols, table, stage, days, swap_day)
     except Exception as exc:
         where = f"; staged rows kept at {stage}" if stage else ""
         raise RuntimeError(f"replacing source days failed{where}") from exc
@@ -124,6 +140,41 @@ def replace_source_days(spark: SparkSession, table: str, rows: DataFrame,
         remove_own_path(spark, stage)
 
 
+def _partitions(spark: SparkSession, base: str, days) -> set[tuple[str, str]]:
+    """(source_day, event_date folder value) pairs present under ``base``
+    for the given days (file-system listing on the driver)."""
+    found = set()
+    for day in days:
+        fs, pattern = _fs(spark, f"{base.rstrip('/')}/source_day={day.isoformat()}/event_date=*")
+        for status in fs.globStatus(pattern) or []:
+            if status.isDirectory():
+                found.add((day.isoformat(), status.getPath().getName().split("=", 1)[1]))
+    return found
+
+
+def _swap_many(spark, name, view, data_cols, table, stage, days, swap_day) -> None:
+    """Swap several staged days in with one dynamic-partition overwrite,
+    then clear the partitions of those days that the new rows no longer
+    fill.  A stale NULL event_date partition is cleared by swapping its
+    whole day in again with a static overwrite."""
+    before = _partitions(spark, table, days)
+    staged_parts = _partitions(spark, stage, days)
+    with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION (source_day, event_date) "
+                  f"SELECT {data_cols}, source_day, event_date FROM {view}")
+    stale = before - staged_parts
+    null_days = sorted({d for d, e in stale if e == "__HIVE_DEFAULT_PARTITION__"})
+    with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+        for d, e in sorted(stale):
+            if d in null_days:
+                continue
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION "
+                      f"(source_day = DATE'{d}', event_date = DATE'{e}') "
+                      f"SELECT {data_cols} FROM {view} WHERE false")
+        for d in null_days:
+            swap_day(dt.date.fromisoformat(d))
+
+
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Replace the whole table with ``rows``, keeping its partition layout.
 

@@ -124,3 +124,19 @@ def test_cluster_by_time_keeps_rows(spark, history):
     out = warehouse.cluster_by_time(df)
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     assert "RebalancePartitions" in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_replacing_several_days_clears_stale_partitions(spark, history, workdir):
+    third = dt.date(2024, 1, 3)
+    warehouse.append_activity(spark.createDataFrame(
+        [_row("z", "2024-01-03 01:00:00", third)], ACTIVITY_SCHEMA), history)
+    new = spark.createDataFrame([_row("n1", "2024-01-01 09:00:00", D1),
+                                 _row("n2", "2024-01-01 10:00:00", D1)], ACTIVITY_SCHEMA)
+    warehouse.replace_source_days(spark, history, new, [D1, D2])
+    rows = _rows(spark, history)
+    assert sorted(r[0] for r in rows if r[10] == D1) == ["n1", "n2"]   # old, stale and NULL dates gone
+    assert [r for r in rows if r[10] == D2] == []                      # a listed day with no rows is emptied
+    assert [r[0] for r in rows if r[10] == third] == ["z"]             # other days untouched
+    again = _rows(spark, history)
+    warehouse.replace_source_days(spark, history, new, [D1, D2])
+    assert _rows(spark, history) == again
