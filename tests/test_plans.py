@@ -32,3 +32,13 @@ def test_report_filters_reach_the_scan(spark, data_root):
     ev = spark.read.parquet(f"{data_root}/sf0.001/hub_events.parquet")
     plan = _plan(top_starred_repos_daily(ev))
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,WatchEvent)" in plan
+
+
+def test_lake_listing_reads_no_file_contents(spark, workdir):
+    from hubtide.sources.lake import list_lake
+    write_hour(workdir, "2024-01-01", 3, ['{"id":"1"}'])
+    listing = list_lake(spark, workdir)
+    plan = _plan(listing)
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "content" not in read_schema
+    assert [r.object_name for r in listing.collect()] == ["data/2024-01-01/2024-01-01-3.json.gz"]
