@@ -20,11 +20,20 @@ import sys
 
 
 def _parser() -> argparse.ArgumentParser:
-    p = argparse.ArgumentParser(prog="hubtide")
+    p = argparse.ArgumentParser(
+        prog="hubtide", description="Load, reload, backfill, ingest and audit the activity table.")
     sub = p.add_subparsers(dest="command", required=True)
+    helps = {
+        "load-day": "append one lake day to the activity table",
+        "reload-day": "replace one source day idempotently",
+        "backfill": "load an inclusive day range in one scan, replacing those days",
+        "daily-run": "audit, reload, rebuild summary tables and check freshness for a day",
+        "ingest": "stream every new lake file into the table once",
+        "audit": "write the completeness report of a day range",
+    }
 
     def job(name, *extra):
-        s = sub.add_parser(name)
+        s = sub.add_parser(name, help=helps[name])
         s.add_argument("--lake", required=True, help="lake root holding data/YYYY-MM-DD/")
         for e in extra:
             s.add_argument(f"--{e}", required=True)
