@@ -137,10 +137,9 @@ def _compared(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                         value.append(found)
                     sides.append((np.concatenate(pair), np.concatenate(value)))
                 pair, value = (np.concatenate(c) for c in zip(*sides, strict=True))
-                order = np.lexsort((value, pair))
-                pair, value = pair[order], value[order]
-                twice = (pair[1:] == pair[:-1]) & (value[1:] == value[:-1])
-                common = np.bincount(pair[1:][twice], minlength=batch.num_rows)
+                key = np.sort(pair.astype(np.uint64) << np.uint64(52) | value)
+                twice = key[1:][key[1:] == key[:-1]] >> np.uint64(52)
+                common = np.bincount(twice.astype(np.int64), minlength=batch.num_rows)
                 union = np.bincount(pair, minlength=batch.num_rows) - common
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common), pa.array(union)], ["node", "pivot", "common", "total"])
     return run
@@ -152,50 +151,77 @@ def _stored(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def linked_sets(docs: DataFrame, size: int, percent: int, pivot_rounds: int = 3) -> DataFrame:
+def _profiled(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(node, n, profile, text): profile counts the set's shingles in 64 hash buckets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, found, bounds, node in _by_text(batch, 0, size):
+                cell = owners(bounds) * 64 + (mix(found + np.uint64(5)) >> np.uint64(58)).astype(np.int64)
+                counts = np.bincount(cell, minlength=64 * len(node)).astype(np.int32).reshape(-1, 64)
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.diff(bounds)), pa.array([c.tobytes() for c in counts], pa.binary()),
+                                                  batch.column(0)[first:end]], ["node", "n", "profile", "text"])
+    return run
+
+
+def _close_profiles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Drop pairs whose profiles differ by more than two linked sets can differ."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, 64) for c in (2, 3))
+                smaller = np.minimum(one.sum(axis=1), other.sum(axis=1))
+                most = (100 - percent) * (100 * smaller // percent) // 100
+                near = np.flatnonzero(np.abs(one - other).sum(axis=1) <= most)
+                yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(near)) for c in (0, 1)], ["node", "pivot"])
+    return run
+
+
+def linked_sets(docs: DataFrame, size: int, percent: int, pivot_rounds: int = 2) -> DataFrame:
     """(node, pivot) links that connect every two sets with 100 * common >= ``percent`` * union.
 
-    Not every linked pair is listed: pairs that hang together through a pivot
+    Not every linked pair is listed: pairs that hang together through others
     are left out, so a group of n similar documents gives about n links.
-    Regions that still have far members after ``pivot_rounds`` pivots are few
-    and small; their remaining pairs are compared directly.
+    After ``pivot_rounds`` pivots a region's members mostly hang together;
+    only pairs that do not are then compared one by one.
     """
     regions = _stored(shared_regions(region_members(docs, size, percent)), "regions")
+    needed = _stored(regions.select("node").distinct(), "region-nodes")
+    sets = _stored(docs.select("text").mapInArrow(_profiled(size), "node long, n long, profile binary, text string")
+                   .join(needed, "node", "left_semi").groupBy("node")
+                   .agg(F.first("profile").alias("profile"), F.first("text").alias("text")), "region-sets")
 
-    def with_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, _, _, node in _by_text(batch, 0, size):
-                yield pa.RecordBatch.from_arrays([pa.array(node), batch.column(0)[first:end]], ["node", "text"])
+    def both(pairs: DataFrame, column: str) -> DataFrame:
+        other = sets.select(F.col("node").alias("pivot"), F.col(column).alias("pivot_" + column))
+        return (pairs.join(sets.select("node", column), "node").join(other, "pivot")
+                .select("node", "pivot", column, "pivot_" + column))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return _stored(both(pairs, "text").mapInArrow(_compared(size), "node long, pivot long, common long, total long"), "distances")
 
-    needed = _stored(regions.select("node").distinct(), "region-nodes")
-    texts = _stored(docs.select("text").mapInArrow(with_node, "node long, text string")
-                    .join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "region-texts")
-    pivot_texts = texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text"))
     far = (F.col("total") - F.col("common")) / F.col("total")
     linked = 100 * F.col("common") >= percent * F.col("total")
     links = None
-    for turn in range(pivot_rounds + 1):
-        if turn < pivot_rounds:
-            pivots = regions.groupBy("region").agg(F.min("node").alias("pivot"))
-            pairs = regions.join(pivots, "region").filter("node <> pivot")
-        else:
-            pairs = regions.join(regions.withColumnRenamed("node", "pivot"), "region").filter("node > pivot")
-        compared = _stored(pairs.select("node", "pivot").distinct().join(texts, "node").join(pivot_texts, "pivot")
-                           .select("node", "pivot", "text", "pivot_text")
-                           .mapInArrow(_compared(size), "node long, pivot long, common long, total long"), "distances")
-        found = compared.filter(linked).select("node", "pivot")
+    regions = regions.withColumn("beyond", F.lit(False))
+    for _ in range(pivot_rounds):
+        # The next pivot comes from the members that the last one did not link.
+        pivots = regions.groupBy("region").agg(F.min(F.struct(~F.col("beyond"), "node")).getField("node").alias("pivot"))
+        pairs = regions.select("region", "node").join(pivots, "region").filter("node <> pivot")
+        distances = compared(pairs.select("node", "pivot").distinct())
+        found = distances.filter(linked).select("node", "pivot")
         links = found if links is None else links.union(found)
-        if turn == pivot_rounds:
-            break
-        known = pairs.join(compared.select("node", "pivot", far.alias("distance"), linked.alias("linked")), ["node", "pivot"])
+        known = pairs.join(distances.select("node", "pivot", far.alias("distance"), (~linked).alias("beyond")), ["node", "pivot"])
         # A pair not linked through the pivot has a member beyond it; the other's distance differs by the radius at most.
-        nearest = known.filter(~F.col("linked")).groupBy("region").agg(F.min("distance").alias("nearest"))
+        nearest = known.filter("beyond").groupBy("region").agg(F.min("distance").alias("nearest"))
         regions = _stored(known.join(nearest, "region")
-                          .filter(F.col("distance") >= F.col("nearest") - (1 - percent / 100) - 1e-9).select("region", "node")
-                          .join(nearest.select("region"), "region"), "regions")
-        if regions.isEmpty():
-            break
-    return links
+                          .filter(F.col("distance") >= F.col("nearest") - (1 - percent / 100) - 1e-9)
+                          .select("region", "node", "beyond"), "regions")
+    groups = regions.join(components(links), "node", "left").select("region", "node", F.coalesce("root", "node").alias("root"))
+    apart = groups.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("region")
+    groups = _stored(groups.join(apart, "region"), "region-groups")
+    others = groups.select("region", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"))
+    rest = groups.join(others, "region").filter("node > pivot and root <> pivot_root").select("node", "pivot").distinct()
+    rest = both(rest, "profile").mapInArrow(_close_profiles(percent), "node long, pivot long")
+    return links.union(compared(rest).filter(linked).select("node", "pivot"))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -44,10 +44,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def blocks(column: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def blocks(column: pa.Array, limit: int = 2 << 20, rows: int = 4096) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of runs of whole texts.
 
-    A run holds about ``limit`` bytes, or one longer text.  NULL is an empty
+    A run holds at most ``rows`` texts and ``limit`` bytes, or one longer text.  NULL is an empty
     text.  ``offsets`` has one entry more than the run has rows.
     """
     if isinstance(column, pa.ChunkedArray):
@@ -61,7 +61,7 @@ def blocks(column: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, int, n
     everything = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     at = 0
     while at < n:
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
+        to = min(n, at + rows, max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1))
         yield at, to, everything[ends[at]:ends[to]], ends[at:to + 1] - ends[at]
         at = to
 
@@ -106,7 +106,7 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``size``-word shingles of each text, as sorted hashes.
+    """Distinct ``size``-word shingles of each of at most 4096 texts, as sorted 52-bit hashes.
 
     Words are runs without white space.  A text of fewer words has its whole
     sequence as one shingle, a text without words none.  The second array
@@ -126,9 +126,6 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     for k in short:
         joined[bounds[k]] = sum(int(w) * pow(_BASE, i + 1, 2**64) for i, w in enumerate(word[bounds[k]:bounds[k + 1]])) + int(count[k]) * _INVERSE & 2**64 - 1
     whole[bounds[short]] = True
-    text, joined = text[whole], mix(joined[whole])
-    order = np.lexsort((joined, text))
-    text, joined = text[order], joined[order]
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (joined[1:] != joined[:-1])
-    return joined[new], np.searchsorted(text[new], np.arange(len(offsets)))
+    key = np.sort(text[whole].astype(np.uint64) << np.uint64(52) | mix(joined[whole]) >> np.uint64(12))
+    key = key[np.append(True, key[1:] != key[:-1])]
+    return key & np.uint64(2**52 - 1), np.searchsorted(key >> np.uint64(52), np.arange(len(offsets), dtype=np.uint64))
