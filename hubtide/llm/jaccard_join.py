@@ -60,14 +60,15 @@ def _by_text(batch: pa.RecordBatch, column: int, size: int) -> Iterator[tuple[in
 
 
 def document_sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, node) of every document; node identifies its shingle set in 64 bits."""
+    """(doc_id, digest, n_shingles, node) of every document; node identifies its shingle set in 64 bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, _, bounds, node in _by_text(batch, 1, size):
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(np.diff(bounds)), pa.array(node)],
-                                                 ["doc_id", "n_shingles", "node"])
+            for first, end, _, bounds, node in _by_text(batch, 2, size):
+                yield pa.RecordBatch.from_arrays([*(batch.column(c)[first:end] for c in (0, 1)), pa.array(np.diff(bounds)), pa.array(node)],
+                                                 ["doc_id", "digest", "n_shingles", "node"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, node long")
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
+            .mapInArrow(run, "doc_id long, digest long, n_shingles long, node long"))
 
 
 def region_members(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -254,8 +255,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     Words are runs without white space, A-Z lower-cased; a set holds the
     distinct ``size``-word shingles of the whole text, or its whole sequence if
     that is shorter.  Two documents link when 100 times their common shingles
-    are at least ``percent`` times their union.  Returns doc_id, n_shingles and
-    component_id, the smallest doc_id of the group, for each row of ``docs``.
+    are at least ``percent`` times their union.  Returns doc_id, n_shingles,
+    component_id, the smallest doc_id of the group, and digest, a hash that
+    tells texts with the same id apart, for each row of ``docs``.
     NULL, empty and blank texts link with nothing, not even each other.
     Repeated rows stay; a NULL doc_id counts as no id, and its group takes the
     smallest other one.
@@ -267,4 +269,4 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     first = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(first, "root").select("node", "component_id")
     return (sets.join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "digest"))
