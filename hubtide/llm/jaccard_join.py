@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubtide.llm.text_blocks import blocks, mix, owners, shingles
-from hubtide.session import materialize, scratch_path
+from hubtide.session import conf_override, materialize, scratch_path
 
 
 def differing(smaller: int, percent: int) -> int:
@@ -164,16 +164,44 @@ def _profiled(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def _close_profiles(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Drop pairs whose profiles differ by more than two linked sets can differ."""
+def _close_pairs(percent: int, rows: int = 128) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of one region, not yet connected, whose profiles allow a link.
+
+    The differences of two profiles add up to no more than the sets' own, so
+    no linked pair is lost.  Batches hold (region, node, root, profile) in
+    order of the region; only close pairs leave the task.
+    """
+    def settle(members: pa.Table) -> Iterator[pa.RecordBatch]:
+        region, node, root = (members.column(c).to_numpy() for c in range(3))
+        profile = np.frombuffer(b"".join(members.column(3).to_pylist()), np.int32).reshape(-1, 64)
+        total = profile.sum(axis=1)
+        most = (100 - percent) * (100 * total // percent) // 100
+        ends = np.searchsorted(region, region, "right")
+        for at in range(0, len(node), rows):
+            mine = slice(at, min(at + rows, len(node)))
+            others = slice(at + 1, int(ends[mine].max()))
+            allowed = np.minimum(most[mine, None], most[None, others])
+            one, other = np.nonzero((region[mine, None] == region[None, others]) & (root[mine, None] != root[None, others])
+                                    & (np.arange(mine.start, mine.stop)[:, None] < np.arange(others.start, others.stop))
+                                    & (np.abs(total[mine, None] - total[None, others]) <= allowed))
+            for k in range(0, len(one), 1 << 16):
+                i, j = one[k:k + (1 << 16)], other[k:k + (1 << 16)]
+                near = np.abs(profile[mine][i] - profile[others][j]).sum(axis=1) <= allowed[i, j]
+                pair = np.stack([node[mine][i[near]], node[others][j[near]]])
+                yield pa.RecordBatch.from_arrays([pa.array(pair.max(axis=0)), pa.array(pair.min(axis=0))], ["node", "pivot"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
         for batch in batches:
-            if batch.num_rows:
-                one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, 64) for c in (2, 3))
-                smaller = np.minimum(one.sum(axis=1), other.sum(axis=1))
-                most = (100 - percent) * (100 * smaller // percent) // 100
-                near = np.flatnonzero(np.abs(one - other).sum(axis=1) <= most)
-                yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(near)) for c in (0, 1)], ["node", "pivot"])
+            table = pa.Table.from_batches([batch])
+            kept = table if kept is None else pa.concat_tables([kept, table])
+            region = kept.column(0).to_numpy()
+            whole = int(np.searchsorted(region, region[-1])) if len(region) else 0
+            if whole:  # the last region may go on in the next batch
+                yield from settle(kept.slice(0, whole))
+                kept = kept.slice(whole)
+        if kept is not None and kept.num_rows:
+            yield from settle(kept)
     return run
 
 
@@ -191,13 +219,11 @@ def linked_sets(docs: DataFrame, size: int, percent: int, pivot_rounds: int = 2)
                    .join(needed, "node", "left_semi").groupBy("node")
                    .agg(F.first("profile").alias("profile"), F.first("text").alias("text")), "region-sets")
 
-    def both(pairs: DataFrame, column: str) -> DataFrame:
-        other = sets.select(F.col("node").alias("pivot"), F.col(column).alias("pivot_" + column))
-        return (pairs.join(sets.select("node", column), "node").join(other, "pivot")
-                .select("node", "pivot", column, "pivot_" + column))
-
     def compared(pairs: DataFrame) -> DataFrame:
-        return _stored(both(pairs, "text").mapInArrow(_compared(size), "node long, pivot long, common long, total long"), "distances")
+        other = sets.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text"))
+        texts = (pairs.join(sets.select("node", "text"), "node").join(other, "pivot").select("node", "pivot", "text", "pivot_text"))
+        with conf_override(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "500"):  # rows hold two texts
+            return _stored(texts.mapInArrow(_compared(size), "node long, pivot long, common long, total long"), "distances")
 
     far = (F.col("total") - F.col("common")) / F.col("total")
     linked = 100 * F.col("common") >= percent * F.col("total")
@@ -219,9 +245,8 @@ def linked_sets(docs: DataFrame, size: int, percent: int, pivot_rounds: int = 2)
     groups = regions.join(components(links), "node", "left").select("region", "node", F.coalesce("root", "node").alias("root"))
     apart = groups.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("region")
     groups = _stored(groups.join(apart, "region"), "region-groups")
-    others = groups.select("region", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"))
-    rest = groups.join(others, "region").filter("node > pivot and root <> pivot_root").select("node", "pivot").distinct()
-    rest = both(rest, "profile").mapInArrow(_close_profiles(percent), "node long, pivot long")
+    rest = (groups.join(sets.select("node", "profile"), "node").select("region", "node", "root", "profile")
+            .repartition("region").sortWithinPartitions("region").mapInArrow(_close_pairs(percent), "node long, pivot long").distinct())
     return links.union(compared(rest).filter(linked).select("node", "pivot"))
 
 

@@ -67,7 +67,7 @@ class _WordIds(dict):
 
 
 @cache
-def _word_ids(path: str, most: int = 1_000_000) -> _WordIds:
+def _word_ids(path: str, most: int = 500_000) -> _WordIds:
     """One table for all tasks of a Python worker."""
     return _WordIds(path, most)
 
