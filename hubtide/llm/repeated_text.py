@@ -193,7 +193,7 @@ def _stored(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, anchor: int = 100, shard_bytes: int = 8 << 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, anchor: int = 100, shard_bytes: int = 2 << 20) -> DataFrame:
     """(doc, digest, start, end) of bytes covered by strings of ``length`` bytes that occur again."""
     runs = _stored(anchored_runs(docs, length, anchor), "runs")
     contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc", "digest", "first", "last")).alias("one"))
@@ -228,8 +228,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, anchor: int = 100, shard_
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "digest", "start", "end"])
 
         kept, size = [], 0
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+        for table in (pa.Table.from_batches([b.slice(at, 1024)]) for b in batches for at in range(0, b.num_rows, 1024)):
             anchors = table.column("anchor").to_numpy()
             if kept and size >= shard_bytes:
                 same = int(np.searchsorted(anchors != kept[-1].column("anchor")[-1].as_py(), True))
