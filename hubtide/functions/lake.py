@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Pattern of an hourly file's object name within the lake.
-HOURLY_FILE = r"(?:^|/)data/(\d{4}-\d{2}-\d{2})/(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
+HOURLY_FILE = r"(?:^|/)data/(\d{4}-\d{2}-\d{2})/(\d{4}-\d{2}-\d{2})-(\d|1\d|2[0-3])\.json\.gz$"
 
 
 def _col(c) -> Column:
@@ -24,7 +24,7 @@ def is_hourly_file(name) -> Column:
     folder = F.regexp_extract(name, HOURLY_FILE, 1)
     stem = F.regexp_extract(name, HOURLY_FILE, 2)
     hour = F.regexp_extract(name, HOURLY_FILE, 3)
-    return (name.rlike(HOURLY_FILE) & (folder == stem)
+    return (name.startswith("data/") & name.rlike(HOURLY_FILE) & (folder == stem)
             & (hour.try_cast("int").between(0, 23))
             & folder.try_cast("date").isNotNull())
 

@@ -58,10 +58,11 @@ def reload_day(spark: SparkSession, lake: str, day, table: str) -> None:
     """Idempotently replace one source day with a fresh load of its folder.
 
     Rows of other source days are untouched, also those whose event_date
-    equals the day.  A missing folder fails before anything is written.
+    equals the day.  A missing folder or an unreadable file fails before the
+    table is touched.
     """
     rows = day_activity(spark, lake, day)
-    replace_source_days(spark, table, rows, [str(day)], stage_rows=False)
+    replace_source_days(spark, table, rows, [str(day)])
 
 
 def dedup_source(rows: DataFrame) -> DataFrame:

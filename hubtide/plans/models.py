@@ -139,8 +139,8 @@ def cluster_features(events: DataFrame) -> DataFrame:
     seen = first_seen_rows(events)
     per = seen.groupBy("actor_id").agg(
         F.log1p(F.count(F.lit(1))).alias("f_events"),
-        F.avg((F.col("type") == "PushEvent").cast("double")).alias("f_push"),
-        F.avg((F.col("type") == "PullRequestEvent").cast("double")).alias("f_pr"),
+        F.avg(F.col("type").eqNullSafe("PushEvent").cast("double")).alias("f_push"),
+        F.avg(F.col("type").eqNullSafe("PullRequestEvent").cast("double")).alias("f_pr"),
         F.avg((utc_hour("created_at") <= 5).cast("double")).alias("f_night"),
         F.log1p(F.countDistinct("repo_id")).alias("f_repos"),
         F.log1p(F.sum("commits")).alias("f_commits"))
@@ -191,6 +191,8 @@ def actor_activity_clusters(events: DataFrame, k: int = 6, seed: int = 11,
         assigned, centres = reassigned, new_centres
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
     return assigned.select("actor_id", F.col("cluster").cast("int"), "distance")
 
 
@@ -217,17 +219,13 @@ def daily_volume_forecast(events: DataFrame, activity: DataFrame | None = None,
     daily = daily_distinct_events(events, activity)
     bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
-    # Only the days covered by the history: partial days at either end of
-    # a window are dropped when they fall far below the median.
-    med = daily.approxQuantile("events", [0.5], 0.0)[0]
-    hist = daily.where(F.col("events") >= F.lit(0.2 * med))
     wd = [(F.dayofweek("day") == i).cast("double").alias(f"wd{i}") for i in range(2, 8)]
     t = F.datediff("day", F.lit(lo)).cast("double").alias("t")
 
     def design(df):
         return VectorAssembler(inputCols=["t"] + [f"wd{i}" for i in range(2, 8)],
                                outputCol="features").transform(df.select("day", "events", t, *wd))
-    train = design(hist.withColumn("events", F.col("events").cast("double")))
+    train = design(daily.withColumn("events", F.col("events").cast("double")))
     model = LinearRegression(featuresCol="features", labelCol="events", regParam=0.0).fit(train)
     resid_sd = math.sqrt(max(model.summary.meanSquaredError, 0.0))
     spark = events.sparkSession

@@ -26,6 +26,7 @@ from hubtide.schema import CORRUPT_FIELD, EVENT_COLUMNS, PARSE_SCHEMA
 from hubtide.session import configure
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE",
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                   "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
