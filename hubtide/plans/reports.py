@@ -476,8 +476,8 @@ def hourly_counts(spark: SparkSession, events: DataFrame, first_hour: str,
               .groupBy(utc_hour_start("created_at").alias("hour"))
               .agg(F.countDistinct("id").alias("events")))
     hours = spark.sql(
-        f"SELECT timestamp_seconds(explode(sequence(unix_seconds(timestamp'{first_hour} UTC'), "
-        f"unix_seconds(timestamp'{last_hour} UTC'), 3600L))) AS hour")
+        f"SELECT explode(transform(sequence(unix_seconds(timestamp'{first_hour} UTC'), "
+        f"unix_seconds(timestamp'{last_hour} UTC'), 3600L), s -> timestamp_seconds(s))) AS hour")
     return (hours.join(counts, "hour", "left")
             .select("hour", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")))
 
