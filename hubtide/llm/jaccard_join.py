@@ -152,14 +152,20 @@ def _stored(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+#: Cells of a set's fine profile; the coarse one sums up 16 of them each.
+_CELLS = 1024
+
+
 def _profiled(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(node, n, profile, text): profile counts the set's shingles in 64 hash buckets."""
+    """(node, n, profile, text): profile counts the set's shingles in 64 hash buckets, then in 1024 up to 255."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, found, bounds, node in _by_text(batch, 0, size):
-                cell = owners(bounds) * 64 + (mix(found + np.uint64(5)) >> np.uint64(58)).astype(np.int64)
-                counts = np.bincount(cell, minlength=64 * len(node)).astype(np.int32).reshape(-1, 64)
-                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.diff(bounds)), pa.array([c.tobytes() for c in counts], pa.binary()),
+                cell = owners(bounds) * _CELLS + (mix(found + np.uint64(5)) >> np.uint64(54)).astype(np.int64)
+                fine = np.bincount(cell, minlength=_CELLS * len(node)).reshape(-1, _CELLS)
+                coarse = fine.reshape(-1, 64, _CELLS // 64).sum(axis=2).astype(np.int32)
+                profile = np.hstack([coarse.view(np.uint8), np.minimum(fine, 255).astype(np.uint8)])
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.diff(bounds)), pa.array([c.tobytes() for c in profile], pa.binary()),
                                                   batch.column(0)[first:end]], ["node", "n", "profile", "text"])
     return run
 
@@ -173,21 +179,26 @@ def _close_pairs(percent: int, rows: int = 128) -> Callable[[Iterator[pa.RecordB
     """
     def settle(members: pa.Table) -> Iterator[pa.RecordBatch]:
         region, node, root = (members.column(c).to_numpy() for c in range(3))
-        profile = np.frombuffer(b"".join(members.column(3).to_pylist()), np.int32).reshape(-1, 64)
-        total = profile.sum(axis=1)
-        most = (100 - percent) * (100 * total // percent) // 100
+        profile = np.frombuffer(b"".join(members.column(3).to_pylist()), np.uint8).reshape(-1, 256 + _CELLS)
+        coarse, fine = profile[:, :256].copy().view(np.int32), profile[:, 256:]
+        total = coarse.sum(axis=1)
         ends = np.searchsorted(region, region, "right")
         for at in range(0, len(node), rows):
             mine = slice(at, min(at + rows, len(node)))
             others = slice(at + 1, int(ends[mine].max()))
-            allowed = np.minimum(most[mine, None], most[None, others])
+            # Two sets link exactly if they differ in at most this many shingles.
+            allowed = (total[mine, None] + total[None, others]) * (100 - percent) // (100 + percent)
             one, other = np.nonzero((region[mine, None] == region[None, others]) & (root[mine, None] != root[None, others])
                                     & (np.arange(mine.start, mine.stop)[:, None] < np.arange(others.start, others.stop))
                                     & (np.abs(total[mine, None] - total[None, others]) <= allowed))
-            for k in range(0, len(one), 1 << 16):
-                i, j = one[k:k + (1 << 16)], other[k:k + (1 << 16)]
-                near = np.abs(profile[mine][i] - profile[others][j]).sum(axis=1) <= allowed[i, j]
-                pair = np.stack([node[mine][i[near]], node[others][j[near]]])
+            most = allowed[one, other]
+            one, other = one + mine.start, other + others.start
+            for k in range(0, len(one), 1 << 13):
+                i, j, limit = (c[k:k + (1 << 13)] for c in (one, other, most))
+                for counts in (coarse, fine):
+                    near = np.abs(counts[i].astype(np.int32) - counts[j]).sum(axis=1) <= limit
+                    i, j, limit = i[near], j[near], limit[near]
+                pair = np.stack([node[i], node[j]])
                 yield pa.RecordBatch.from_arrays([pa.array(pair.max(axis=0)), pa.array(pair.min(axis=0))], ["node", "pivot"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +222,7 @@ def linked_sets(docs: DataFrame, size: int, percent: int, pivot_rounds: int = 2)
     Not every linked pair is listed: pairs that hang together through others
     are left out, so a group of n similar documents gives about n links.
     After ``pivot_rounds`` pivots a region's members mostly hang together;
-    only pairs that do not are then compared one by one.
+    only pairs that do not are then compared by profile, and close ones by text.
     """
     regions = _stored(shared_regions(region_members(docs, size, percent)), "regions")
     needed = _stored(regions.select("node").distinct(), "region-nodes")
