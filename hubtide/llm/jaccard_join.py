@@ -170,15 +170,32 @@ def _profiled(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def _close_pairs(percent: int, rows: int = 128) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _joining_pairs(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that connect two groups when taken in order; ``root`` is updated in place."""
+    kept = []
+    while True:
+        apart = root[one] != root[other]
+        one, other = one[apart], other[apart]
+        if not len(one):
+            break
+        kept.append((one[0], other[0]))
+        root[root == root[other[0]]] = root[one[0]]
+    pairs = np.array(kept, np.int64).reshape(-1, 2)
+    return pairs[:, 0], pairs[:, 1]
+
+
+def _close_pairs(percent: int, joining: bool, rows: int = 128) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of one region, not yet connected, whose profiles allow a link.
 
     The differences of two profiles add up to no more than the sets' own, so
     no linked pair is lost.  Batches hold (region, node, root, profile) in
-    order of the region; only close pairs leave the task.
+    order of the region; only close pairs leave the task.  With ``joining``,
+    these are just enough pairs to connect all that the others would connect:
+    fewer than there are members.
     """
     def settle(members: pa.Table) -> Iterator[pa.RecordBatch]:
-        region, node, root = (members.column(c).to_numpy() for c in range(3))
+        region, node = (members.column(c).to_numpy() for c in range(2))
+        root = np.unique(members.column(2).to_numpy(), return_inverse=True)[1]
         profile = np.frombuffer(b"".join(members.column(3).to_pylist()), np.uint8).reshape(-1, 256 + _CELLS)
         coarse, fine = profile[:, :256].copy().view(np.int32), profile[:, 256:]
         total = coarse.sum(axis=1)
@@ -198,6 +215,8 @@ def _close_pairs(percent: int, rows: int = 128) -> Callable[[Iterator[pa.RecordB
                 for counts in (coarse, fine):
                     near = np.abs(counts[i].astype(np.int32) - counts[j]).sum(axis=1) <= limit
                     i, j, limit = i[near], j[near], limit[near]
+                if joining:
+                    i, j = _joining_pairs(root, i, j)
                 pair = np.stack([node[i], node[j]])
                 yield pa.RecordBatch.from_arrays([pa.array(pair.max(axis=0)), pa.array(pair.min(axis=0))], ["node", "pivot"])
 
@@ -253,12 +272,17 @@ def linked_sets(docs: DataFrame, size: int, percent: int, pivot_rounds: int = 2)
         regions = _stored(known.join(nearest, "region")
                           .filter(F.col("distance") >= F.col("nearest") - (1 - percent / 100) - 1e-9)
                           .select("region", "node", "beyond"), "regions")
-    groups = regions.join(components(links), "node", "left").select("region", "node", F.coalesce("root", "node").alias("root"))
-    apart = groups.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("region")
-    groups = _stored(groups.join(apart, "region"), "region-groups")
-    rest = (groups.join(sets.select("node", "profile"), "node").select("region", "node", "root", "profile")
-            .repartition("region").sortWithinPartitions("region").mapInArrow(_close_pairs(percent), "node long, pivot long").distinct())
-    return links.union(compared(rest).filter(linked).select("node", "pivot"))
+    for joining in (True, False):
+        # First one pair for each two groups that may hang together, then all that these left apart.
+        groups = regions.join(components(links), "node", "left").select("region", "node", F.coalesce("root", "node").alias("root"))
+        apart = groups.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("region")
+        regions = _stored(groups.join(apart, "region"), "region-groups")
+        rest = (regions.join(sets.select("node", "profile"), "node").select("region", "node", "root", "profile")
+                .repartition("region").sortWithinPartitions("region")
+                .mapInArrow(_close_pairs(percent, joining), "node long, pivot long").distinct())
+        links = links.union(compared(rest).filter(linked).select("node", "pivot"))
+        regions = regions.drop("root")
+    return links
 
 
 def components(links: DataFrame) -> DataFrame:
