@@ -7,7 +7,6 @@ and writes through :mod:`hubtide.plans.warehouse`.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from hubtide.operators.flatten import to_activity
 from hubtide.plans.warehouse import (append_activity, cluster_by_time,
                                      replace_source_days)
 from hubtide.schema import ACTIVITY_COLUMNS, FLAT_COLUMNS
+from hubtide.session import materialize
 from hubtide.sources.lake import (day_folder, day_range, existing_paths, non_blank,
                                   parse_lines, scan_day, scan_days, scan_lines)
 from hubtide.sources.tables import read_activity
@@ -138,13 +138,10 @@ def quarantine_bad_lines(spark: SparkSession, lake: str, days, table: str,
                                      for d in day_range(*days)))
     parsed = parse_lines(scan_lines(spark, folders),
                          ["lake_file", "source_day", "source_hour"])
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (parsed.where("corrupt").select("lake_file", "line", "reason")
-         .write.mode("append").parquet(quarantine))
-        append_activity(to_activity(parsed.where(~F.col("corrupt"))), table)
-    finally:
-        parsed.unpersist()
+    parsed = materialize(parsed)
+    (parsed.where("corrupt").select("lake_file", "line", "reason")
+     .write.mode("append").parquet(quarantine))
+    append_activity(to_activity(parsed.where(~F.col("corrupt"))), table)
 
 
 def history_reconciliation(spark: SparkSession, activity: DataFrame,

@@ -58,13 +58,12 @@ def actor_features(events: DataFrame) -> DataFrame:
         (F.col("rows") / F.greatest(F.col("days"), F.lit(1))).alias("rows_per_day"),
         login_c.endswith("[bot]").cast("double").alias("login_bot_suffix"),
         login_c.contains("bot").cast("double").alias("login_has_bot"),
-        login_c.rlike(r"(^|[-_])(ci|ops|sync|auto|relay|deploy|mirror|tagger|herald|keeper|watch)").cast("double").alias("login_ops"),
         *[F.coalesce(F.col(f"share_{t}"), F.lit(0.0)).alias(f"share_{t}") for t in PROFILE_TYPES])
 
 
 FEATURES = (["log_rows", "log_repos", "log_days", "hour_cover", "log_commits", "rows_per_day",
              "log_types", "type_spread",
-             "login_bot_suffix", "login_has_bot", "login_ops"]
+             "login_bot_suffix", "login_has_bot"]
             + [f"share_{t}" for t in PROFILE_TYPES])
 
 

@@ -20,23 +20,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtide.schema import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, PARTITION_COLUMNS
-from hubtide.session import (_fs, conf_override, remove_own_path,
+from hubtide.session import (_fs, conf_override, path_exists, remove_own_path,
                              scratch_path)
 from hubtide.sources.tables import read_activity
 
-LOCK_NAME = "_hubtide_writer.lock"
+def lock_path(table: str) -> str:
+    """The lock file of a table: beside its folder, so a rewrite leaves it alone."""
+    parent, _, name = table.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}.writer.lock"
 
 
 @contextlib.contextmanager
 def writer_lock(spark: SparkSession, table: str):
     """Hold the table's single-writer lock for the duration of a write.
 
-    The lock is a marker file created atomically; Spark ignores files whose
-    names start with ``_`` when reading the table.
+    The lock file names the application that holds it and since when.  A
+    crashed writer leaves it behind; the next writer's error then tells which
+    file to delete once that application is known to be gone.  Tables written
+    by a stream are refused: readers only see the files in the stream's log.
     """
-    fs, hpath = _fs(spark, f"{table.rstrip('/')}/{LOCK_NAME}")
+    if path_exists(spark, f"{table.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{table} is written by a stream; readers would not see rows of a batch job")
+    fs, hpath = _fs(spark, lock_path(table))
     if not fs.createNewFile(hpath):
-        raise RuntimeError(f"another writer holds {table}")
+        stream = fs.open(hpath)
+        holder = stream.readLine()
+        stream.close()
+        raise RuntimeError(f"{table} is locked by {holder}; if that writer is gone, delete {lock_path(table)}")
+    out = fs.create(hpath, True)
+    out.writeBytes(f"{spark.sparkContext.applicationId} since {dt.datetime.now(dt.timezone.utc).isoformat()}")
+    out.close()
     try:
         yield
     finally:
@@ -52,10 +65,12 @@ def append_activity(df: DataFrame, table: str, fmt: str = "parquet",
     """Append activity rows to the table without deduplication.
 
     Existing rows are untouched; loading the same rows twice doubles them.
-    ``fmt`` and ``options`` are passed through to the writer.
+    ``fmt`` and ``options`` are passed through to the writer; only Parquet
+    tables need the writer lock.
     """
-    (_ordered(df).write.mode("append").format(fmt).options(**options)
-     .partitionBy(*PARTITION_COLUMNS).save(table))
+    with writer_lock(spark=df.sparkSession, table=table) if fmt == "parquet" else contextlib.nullcontext():
+        (_ordered(df).write.mode("append").format(fmt).options(**options)
+         .partitionBy(*PARTITION_COLUMNS).save(table))
 
 
 def write_partitioned(df: DataFrame, path: str) -> None:

@@ -2,7 +2,7 @@
 
 Every job calls :func:`configure` so that parsing behaves the same in any
 session: JSON objects with a repeated key keep the last value instead of
-failing the load.  No function here reads the session time zone; all UTC
+failing the load, and batches handed to Python stay small.  No function here reads the session time zone; all UTC
 arithmetic lives in :mod:`hubtide.functions.time`.
 """
 
@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     # A payload with a duplicated key must not fail the whole load.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # Python workers hold a few whole batches; long texts would make these large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

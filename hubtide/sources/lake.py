@@ -88,19 +88,22 @@ def parse_lines(lines: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """
     configure(lines.sparkSession)
     keep = list(keep)
+    # from_json ignores what follows the first value; as the only item of an array it must stand alone.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1, F.lit(False))
     parsed = lines.where(non_blank(F.col("line"))).select(
-        *keep, "line",
-        F.from_json("line", PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j"))
+        *keep, "line", alone.alias("_alone"),
+        F.when(alone, F.from_json("line", PARSE_SCHEMA, _PARSE_OPTIONS)).alias("_j"))
     created = parse_instant(F.col("_j.created_at"))
     bad_record = F.col(f"_j.{CORRUPT_FIELD}").isNotNull()
     bad_time = F.col("_j.created_at").isNotNull() & created.isNull()
-    reason = (F.when(bad_record & F.json_object_keys("line").isNull(), "not_json")
+    reason = (F.when(~F.col("_alone"), "not_json")
+              .when(bad_record & F.json_object_keys("line").isNull(), "not_json")
               .when(bad_record, "bad_value")
               .when(bad_time, "bad_time"))
     fields = [created.alias("created_at") if c == "created_at"
               else F.col(f"_j.{c}").alias(c) for c in EVENT_COLUMNS]
     return parsed.select(*keep, "line", *fields,
-                         (bad_record | bad_time).alias("corrupt"),
+                         (~F.col("_alone") | bad_record | bad_time).alias("corrupt"),
                          reason.alias("reason"))
 
 

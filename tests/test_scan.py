@@ -115,3 +115,11 @@ def test_missing_day_folder_fails(spark, lake):
 def test_reversed_day_range_rejected():
     with pytest.raises(ValueError):
         lk.day_range("2024-01-03", "2024-01-01")
+
+
+@pytest.mark.parametrize("line", ['{"id":"x"} garbage', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'q'}", '{"id":NaN}'])
+def test_line_must_be_one_json_object(spark, workdir, line):
+    # The broken line is made up for the test.
+    path = write_hour(f"{workdir}/lake", "2024-01-01", 0, [line, '{"id":"good"}'])
+    rows = lk.scan_permissive(spark, path).select("id", "corrupt").collect()
+    assert sorted(map(tuple, rows), key=str) == [("good", False), (None, True)]

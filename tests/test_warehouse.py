@@ -140,3 +140,25 @@ def test_replacing_several_days_clears_stale_partitions(spark, history, workdir)
     again = _rows(spark, history)
     warehouse.replace_source_days(spark, history, new, [D1, D2])
     assert _rows(spark, history) == again
+
+
+def test_lock_survives_a_rewrite_and_covers_appends(spark, history):
+    rows = spark.createDataFrame([_row("a", "2024-01-01 10:00:00", D1)], ACTIVITY_SCHEMA)
+    with warehouse.writer_lock(spark, history):
+        rows.write.mode("overwrite").partitionBy("source_day", "event_date").parquet(history)
+        with pytest.raises(RuntimeError, match="is locked by"):
+            warehouse.append_activity(rows, history)
+    warehouse.append_activity(rows, history)
+    assert len(_rows(spark, history)) == 2
+
+
+def test_failed_reload_leaves_the_day(spark, history, workdir):
+    path = write_hour(f"{workdir}/lake", "2024-01-01", 0, ['{"id":"%d"}' % i for i in range(5000)])
+    with open(path, "rb") as f:
+        data = f.read()
+    with open(path, "wb") as f:
+        f.write(data[:len(data) // 2])  # deliberately cut off, as a broken upload would be
+    before = _rows(spark, history)
+    with pytest.raises(Exception):
+        jobs.reload_day(spark, f"{workdir}/lake", "2024-01-01", history)
+    assert _rows(spark, history) == before
