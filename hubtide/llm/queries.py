@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from hubtide.llm import (jaccard_join, language, lm_scoring, packing, phrase_index, repeated_text,
                          secret_scan, shards, url_templates, vector_search)
+from hubtide.session import configure
 
 #: Which hosts and paths to allow or block whatever their template's record.
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
