@@ -1,8 +1,9 @@
 """Scoring documents by the difference of two language models' losses.
 
-A target model and a background model of the same kind share one vocabulary.
-Words that the target model predicts better than the background model mark a
-document as similar to the target documents.
+A target model and a background model of the same kind share one vocabulary:
+every word of the corpus.  Both tell how likely a word is after the one before
+it.  Words that the target model predicts better than the background model
+mark a document as similar to the target documents.
 """
 
 from __future__ import annotations
@@ -14,99 +15,104 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubtide.llm.text_blocks import ALNUM, blocks, owners, words
+from hubtide.llm.text_blocks import ALNUM, blocks, mix, owners, words
+from hubtide.session import scratch_path
 
-_CELLS = 1 << 19
+# Log-probabilities are stored as whole multiples of 1 / _UNIT, so that sums do not depend on their order.
+_UNIT = 1 << 24
 
 
-def shared_vocabulary(docs: DataFrame, size: int = 1 << 16) -> np.ndarray:
-    """Sorted hashes of the ``size`` most frequent words of all documents, ties to smaller hashes."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in blocks(batch.column(0), 8 << 20):
-                word, n = np.unique(words(data, offsets, ALNUM)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(n)], ["word", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    best = counted.orderBy(F.desc("n"), "word").limit(size).select("word").toPandas()
-    return np.sort(best.word.to_numpy(np.int64).astype(np.uint64))
-
-
-def _tokens(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, end row, bounds, word numbers, bigram cells); number 0 is a text's begin, 1 an unknown word."""
+def _bigrams(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, end row, bounds, previous words, words, hashes of both); 0 precedes a text's first word."""
     for first, end, data, offsets in blocks(column):
         word, bounds = words(data, offsets, ALNUM)
-        at = np.minimum(np.searchsorted(vocabulary, word), max(0, len(vocabulary) - 1))
-        number = np.where(vocabulary[at] == word, at + 2, 1) if len(vocabulary) else np.ones(len(word), np.int64)
-        previous = np.append(0, number[:-1])[:len(number)]
+        previous = np.append(np.uint64(0), word[:-1])[:len(word)]
         begins = bounds[:-1]
         previous[begins[begins < bounds[1:]]] = 0
-        cell = (previous * np.int64(0x9E3779B1) + number) * np.int64(0x85EBCA6B) >> 20 & _CELLS - 1
-        yield first, end, bounds, number, cell
+        yield first, end, bounds, previous, word, mix(previous * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def learn_models(docs: DataFrame, targets: dict[str, np.ndarray], vocabulary: np.ndarray, discount: float = 0.5) -> np.ndarray:
-    """Log-probability tables of the background and of each target.
+def count_bigrams(docs: DataFrame, labels: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """How often every pair of neighbouring words occurs, stored as a table that grows with the corpus.
 
-    The background counts every document.  ``targets`` names bounded sets of
-    doc_ids.  Bigrams share ``2**19`` hashed cells, so a model has one size
-    for any corpus.  A cell's table holds the log of how much likelier its
-    bigrams are than their last word alone; word tables come behind.
-    Target models lean on the background where they have few counts.
+    Returns pair, previous, word, n0 for all documents, and n1, n2, ... for
+    those that each condition of ``targets`` on ``labels`` selects.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, list(targets.values())))
-    width = _CELLS + len(vocabulary) + 2
+    flags = [F.coalesce(F.bool_or(F.expr(condition)), F.lit(False)).alias(f"in{k}") for k, condition in enumerate(targets.values(), 1)]
+    members = labels.filter("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("_doc")).agg(*flags)
+    chosen = F.array(F.lit(True), *[F.coalesce(f"in{k}", F.lit(False)) for k in range(1, len(targets) + 1)])
+    columns = [f"n{k}" for k in range(1 + len(targets))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, sets = shared.value
-        totals = np.zeros((1 + len(sets), width), np.int64)
         for batch in batches:
-            ids = batch.column(0).fill_null(-1).to_numpy()
-            member = [np.isin(ids, s) for s in sets]
-            for first, end, bounds, number, cell in _tokens(batch.column(1), known):
+            member = np.array(batch.column(1).to_pylist(), bool).reshape(-1, len(columns))
+            for first, end, bounds, previous, word, pair in _bigrams(batch.column(0)):
+                found, at, number = np.unique(pair, return_index=True, return_inverse=True)
                 text = owners(bounds)
-                for k, rows in enumerate([np.ones(len(ids), bool), *member]):
-                    use = rows[first:end][text]
-                    totals[k] += np.bincount(cell[use], minlength=width) + np.bincount(_CELLS + number[use], minlength=width)
-        at = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(list(totals[:, at].T))], ["cell", "n"])
-
-    sums = [F.sum(F.get("n", F.lit(k))).alias(f"n{k}") for k in range(1 + len(targets))]
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "cell long, n array<long>").groupBy("cell").agg(*sums).toPandas()
-    counts = np.zeros((1 + len(targets), width))
-    counts[:, rows.cell] = rows.iloc[:, 1:].to_numpy().T
-    tables = []
-    for part in (slice(0, _CELLS), slice(_CELLS, width)):
-        own = counts[:, part]
-        general = (own[0] + discount) / (own[0].sum() + discount * own.shape[1])
-        prior = 20.0
-        tables.append(np.log([general, *((n + prior * general * len(general) / 1000 + 1e-12) / (n.sum() + prior * len(general) / 1000) for n in own[1:])]))
-    return np.concatenate(tables, axis=1).astype(np.float32)
-
-
-def score_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, str], examples: int = 20_000) -> DataFrame:
+                n = [np.bincount(number[rows[first:end][text]], minlength=len(found)) for rows in member.T]
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (found, previous[at], word[at])] + [pa.array(x) for x in n],
+                                                 ["pair", "previous", "word", *columns])
+
+    labelled = docs.select("text", F.col("doc_id").cast("long").alias("_doc")).join(members, "_doc", "left").select("text", chosen.alias("member"))
+    counts = (labelled.mapInArrow(count, ", ".join(f"{c} long" for c in ["pair", "previous", "word", *columns]))
+              .groupBy("pair", "previous", "word").agg(*[F.sum(c).alias(c) for c in columns]))
+    path = scratch_path(docs.sparkSession, "bigrams")
+    counts.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def learn_models(counts: DataFrame, weight: float = 4.0) -> DataFrame:
+    """Log-probability of every word after the one before it, in the background and in each target.
+
+    ``counts`` comes from :func:`count_bigrams`.  The background leans on the
+    frequency of the word where it has seen little behind the previous one,
+    and a target leans on the background in the same way: what they lean on
+    counts as ``weight`` words.  The probabilities of all words after one
+    add up to 1 in each model.  Returns pair and p0, p1, ... as whole
+    multiples of 2**-24.
+    """
+    columns = [c for c in counts.columns if c.startswith("n")]
+    total = counts.agg(F.sum("n0")).first()[0] or 1
+    before = counts.groupBy("previous").agg(*[F.sum(c).alias(f"all_{c}") for c in columns])
+    alone = counts.groupBy("word").agg((F.sum("n0") / total).alias("share"))
+    model = counts.join(before, "previous").join(alone, "word")
+    model = model.withColumn("q0", (F.col("n0") + weight * F.col("share")) / (F.col("all_n0") + weight))
+    chances = [F.col("q0"), *[(F.col(c) + weight * F.col("q0")) / (F.col(f"all_{c}") + weight) for c in columns[1:]]]
+    # A target that has seen nothing behind a word predicts just what the background does.
+    chances = [F.when(F.col(f"all_{c}") == 0, F.col("q0")).otherwise(p) for c, p in zip(columns, chances, strict=True)]
+    return model.select("pair", *[F.round(F.log(p) * _UNIT).cast("long").alias(f"p{k}") for k, p in enumerate(chances)])
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, str]) -> DataFrame:
     """Per-token losses of every document under the background and each target model.
 
     ``targets`` maps a name to a condition on ``labels`` (which has doc_id);
-    at most ``examples`` labelled documents of each, by a hash of their id,
-    define a target.  Returns doc_id, n_tokens, background_loss and, for each
-    name, name_loss and name_gain: the background's loss less the target's.
-    Losses are NULL for documents without words.  Repeated rows stay.
+    all documents with such a label define a target.  A loss is the
+    cross-entropy of a document's words, each given the one before it.
+    Returns doc_id, n_tokens, background_loss and, for each name, name_loss
+    and name_gain: the background's loss less the target's.  Losses are NULL
+    for documents without words.  Repeated rows stay.
     """
-    chosen = {name: labels.filter(condition).select(F.col("doc_id").cast("long")).filter("doc_id is not null").distinct()
-              .orderBy(F.xxhash64("doc_id")).limit(examples).toPandas().doc_id.to_numpy(np.int64) for name, condition in targets.items()}
-    vocabulary = shared_vocabulary(docs)
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, learn_models(docs, chosen, vocabulary)))
+    spark = docs.sparkSession
+    path = scratch_path(spark, "models")
+    learn_models(count_bigrams(docs, labels, targets)).write.parquet(path)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, tables = model.value
+    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, bounds, number, cell in _tokens(batch.column(1), known):
-                n, text = np.diff(bounds), owners(bounds)
-                losses = [-np.bincount(text, (t[cell] + t[_CELLS + number]) / 2, minlength=len(n)) / np.maximum(n, 1) for t in tables]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(n), *(pa.array(x, mask=n == 0) for x in losses)],
-                                                 ["doc_id", "n_tokens", "background_loss", *(f"{t}_loss" for t in chosen)])
-
-    schema = ", ".join(["doc_id long, n_tokens long, background_loss double", *(f"{t}_loss double" for t in chosen)])
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
-    return scored.withColumns({f"{t}_gain": F.col("background_loss") - F.col(f"{t}_loss") for t in chosen})
+            for first, end, bounds, _, _, pair in _bigrams(batch.column(2)):
+                text = owners(bounds)
+                _, at, n = np.unique(mix(pair + text.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), return_index=True, return_counts=True)
+                at, n = at[order := np.argsort(at)], n[order]
+                silent = np.flatnonzero(np.diff(bounds) == 0)
+                row = pa.array(np.append(text[at], silent) + first)
+                pairs = pa.concat_arrays([pa.array(pair[at].view(np.int64)), pa.nulls(len(silent), pa.int64())])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pairs, pa.array(np.append(n, 0 * silent))],
+                                                 ["row", "doc_id", "pair", "n"])
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    losses = [F.sum(F.col("n") * F.col(f"p{k}")).alias(f"s{k}") for k in range(1 + len(targets))]
+    sums = (numbered.mapInArrow(list_pairs, "row long, doc_id long, pair long, n long").join(spark.read.parquet(path), "pair", "left")
+            .groupBy("row", "doc_id").agg(F.sum("n").alias("n_tokens"), *losses))
+    scored = sums.select("doc_id", "n_tokens", *[(-F.col(f"s{k}") / _UNIT / F.nullif("n_tokens", F.lit(0))).alias(f"{name}_loss")
+                                                 for k, name in enumerate(["background", *targets])])
+    return scored.withColumns({f"{t}_gain": F.col("background_loss") - F.col(f"{t}_loss") for t in targets})
