@@ -31,12 +31,16 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return (code[use] * np.uint32(2654435761) >> np.uint32(16)).astype(np.int64), text[use]
 
 
+def _code(declared: Column) -> Column:
+    """Language of a declaration such as ``en`` or ``EN-us``, in lower case; NULL if it names none."""
+    return F.nullif(F.lower(F.trim(F.substring_index(F.translate(declared, "_", "-"), "-", 1))), F.lit(""))
+
+
 def learn_languages(docs: DataFrame, declared: str = "lang", documents: int = 20_000) -> tuple[list[str], np.ndarray]:
     """Trigram log-probabilities of every declared language, with a last row for any text.
 
-    Learns from a bounded sample of labelled rows: about ``documents`` of
-    them, chosen by a hash of doc_id and text.  Languages below a thousandth
-    of the sample are left out.
+    Learns from a bounded sample of each language, however rare it is: about
+    ``documents`` of its rows, chosen by a hash of doc_id and text.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -51,19 +55,20 @@ def learn_languages(docs: DataFrame, declared: str = "lang", documents: int = 20
             cells = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(cells), pa.string()), pa.array(cells), pa.array(found[cells])], ["language", "cell", "n"])
 
-    labelled = docs.select("doc_id", "text", F.col(declared).alias("language")).filter("text is not null and language is not null")
-    share = min(1.0, documents / max(1, labelled.count()))
-    sample = labelled.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) <= int(share * (1 << 30)))
+    labelled = docs.select("doc_id", "text", _code(F.col(declared)).alias("language")).filter("text is not null and language is not null")
+    shares = labelled.groupBy("language").agg(F.least(F.lit(1.0), documents / F.count("*")).alias("share"))
+    sample = (labelled.join(F.broadcast(shares), "language")
+              .filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) <= F.col("share") * (1 << 30)))
     rows = (sample.select("text", "language").mapInArrow(count, "language string, cell long, n long")
             .groupBy("language", "cell").agg(F.sum("n").alias("n")).toPandas())
-    size = rows.groupby("language").n.sum()
-    languages = sorted(size[size >= size.sum() / 1000].index)
+    languages = sorted(rows.language.unique())
     counts = np.zeros((len(languages) + 1, _CELLS))
     for k, name in enumerate(languages):
         own = rows[rows.language == name]
         counts[k, own.cell] = own.n
+    # Unseen trigrams get at most a tenth of what a language has, or a rare one would fit any text.
+    counts += np.minimum(0.5, 0.1 * counts.sum(axis=1, keepdims=True) / _CELLS)
     # Text in no language: every cell alike, so it wins only where no language's trigrams occur.
-    counts = counts + 0.5
     counts[-1] = 1
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
@@ -96,8 +101,9 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], declared: str
     independent trigrams at most, since neighbouring ones repeat each other.
 
     A document is rejected (accepted is false, language NULL) if it has no
-    letters, or if its letters fit no language better than chance.  NULL and
-    empty texts are rejected.  All other columns and rows are kept; columns
+    letters, or if its letters fit no language better than chance; a known
+    declared language counts in its favour as much as ``trust`` tells.  NULL
+    and empty texts are rejected.  All other columns and rows are kept; columns
     with the names of the three new ones are replaced.
     """
     languages, table = model
@@ -123,15 +129,19 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], declared: str
     def hint(column: str | None) -> list[Column]:
         if column is None:
             return [F.lit(0.0)] * len(languages)
-        known = F.lower(F.substring(column, 1, 2))
+        known = _code(F.col(column))
         other = (1 - trust) / max(1, len(languages) - 1)
         return [F.when(known == name, float(np.log(trust))).when(known.isin(languages), float(np.log(other))).otherwise(0.0) for name in languages]
 
+    said = hint(declared)
     score = F.array(*[F.get("_fit", F.lit(k)) * evidence + F.coalesce(F.get("_prior", F.lit(k)), F.lit(float(np.log(everywhere[k])))) + a + b
-                      for k, (a, b) in enumerate(zip(hint(declared), hint(suffix), strict=True))])
+                      for k, (a, b) in enumerate(zip(said, hint(suffix), strict=True))])
     joined = (scored.withColumn("_host", group).join(spark.read.parquet(path), "_host", "left").withColumn("_score", score)
               .withColumn("_best", F.array_max("_score")))
-    accepted = F.coalesce(F.array_max(fits) > F.element_at("_fit", -1), F.lit(False))
+    # Text in no language contradicts a declared one, just as text in another language does.
+    contradicted = F.when(_code(F.col(declared)).isin(languages), float(np.log((1 - trust) / max(1, len(languages) - 1)))).otherwise(0.0) if declared else F.lit(0.0)
+    best = F.array_max(F.array(*[F.get("_fit", F.lit(k)) * evidence + a for k, a in enumerate(said)]))
+    accepted = F.coalesce(best > F.element_at("_fit", -1) * evidence + contradicted, F.lit(False))
     confidence = 1 / F.aggregate("_score", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("_best")))
     return (joined.withColumns({"_accepted": accepted, "_confidence": confidence, "_language": F.get(names, (F.array_position("_score", F.col("_best")) - 1).cast("int"))})
             .select(*[c for c in docs.columns if c not in ("language", "confidence", "accepted")],
