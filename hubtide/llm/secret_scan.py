@@ -4,7 +4,8 @@ Patterns find credentials that a keyword or a prefix gives away.  Those are
 the labelled examples from which a probabilistic automaton is inferred: their
 prefix tree, with states merged while their continuations are statistically
 compatible.  A second automaton comes from ordinary long words.  Every other
-long token is then scored by how much likelier the credential grammar makes it.
+token of at least twelve characters is then scored by how much likelier it is as
+a credential, of a learned format or of random characters, than as a word.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ KINDS = ("assign", "access", "hex", "format")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 
 Automaton = tuple[list[dict[str, tuple[int, float]]], list[float]]
 
@@ -49,6 +50,9 @@ _CLASSES = {ord(c): name for name, group in {
     "9": "0123456789", "-": "+/_.=-"}.items() for c in group}
 _ALPHABET = "xlXU9-"
 
+# Keys of random characters, about twenty of them: no corpus shows every format with a keyword beside it.
+_RANDOM: Automaton = ([{s: (0, math.log(0.95 * list(_CLASSES.values()).count(s) / len(_CLASSES))) for s in _ALPHABET}], [math.log(0.05)])
+
 
 def infer_automaton(examples: Iterable[str], alpha: float = 0.05, depth: int = 24) -> Automaton:
     """Merge compatible states of the examples' prefix tree into a probabilistic automaton.
@@ -155,6 +159,18 @@ def log_likelihood(automaton: Automaton, word: str) -> float:
     return total + ends[state]
 
 
+def credential_score(token: str, secret: Automaton, ordinary: Automaton) -> float:
+    """Logarithm of how much likelier a token is as a credential than as an ordinary one.
+
+    A word in capitals is as ordinary as in small letters.
+    """
+    word = symbols(token)
+    plain = log_likelihood(ordinary, word)
+    if token.isupper():
+        plain = max(plain, log_likelihood(ordinary, symbols(token.lower())))
+    return max(log_likelihood(secret, word), log_likelihood(_RANDOM, word)) - plain
+
+
 def learn_formats(docs: DataFrame, documents: int = 20_000, examples: int = 5_000) -> tuple[Automaton, Automaton]:
     """Automata of credentials and of ordinary long tokens.
 
@@ -194,9 +210,8 @@ def find_secrets(docs: DataFrame, formats: tuple[Automaton, Automaton], threshol
 
     Positions count code points; end is exclusive.  The kinds ``assign``,
     ``access`` and ``hex`` come from patterns.  ``format`` marks a further
-    token with at least one digit that the credential automaton makes likelier
-    than the ordinary one by ``threshold`` (a difference of logarithms) and
-    that overlaps no other.  Spans are ordered by start, then kind.  NULL and
+    token of at least 12 characters whose :func:`credential_score` reaches
+    ``threshold`` and that overlaps no other; lines of punctuation are none.  Spans are ordered by start, then kind.  NULL and
     empty texts have none.  All columns of ``docs`` are kept; one named
     secrets is replaced.
     """
@@ -219,12 +234,11 @@ def _spans(text: str, secret: Automaton, ordinary: Automaton, threshold: float)
     more = []
     for m in _TOKEN.finditer(text):
         token = m[0]
-        if token.isalpha() or not any(c.isdigit() for c in token):
+        if not token.strip("+/_=-"):
             continue
         if any(s < m.end() and m.start() < e for s, _, e in found):
             continue
-        word = symbols(token)
-        if log_likelihood(secret, word) - log_likelihood(ordinary, word) >= threshold:
+        if credential_score(token, secret, ordinary) >= threshold:
             more.append((m.start(), 3, m.end()))
     return sorted(found + more) if more else found
 
