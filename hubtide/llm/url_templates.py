@@ -40,6 +40,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def readable(html: Column) -> Column:
+    """Whether a page's text reads like text; NULL for pages without words.
+
+    At most half of its words may be odd, which are those with two symbols in
+    a row or nothing but symbols, and a tenth of its words must differ.
+    """
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&nbsp;", " ")
+    text = F.regexp_replace(text, r"&(?!amp|lt|gt|quot)[A-Za-z]{2,8};", "e")  # mostly accented letters
+    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
+    odd = F.filter(words, lambda w: w.rlike(r"[!-/:-@\[-`{-~]{2}|^[^\p{L}\p{N}]+$"))
+    return F.when(F.size(words) > 0, (2 * F.size(odd) <= F.size(words)) & (10 * F.size(F.array_distinct(words)) >= F.size(words)))
+
+
 def path_shape(path: Column, depth: int) -> Column:
     """The first ``depth`` segments, with ids replaced by ``*``, and ``**`` for deeper ones."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
@@ -99,18 +112,20 @@ def template_purity(urls: DataFrame, depth: int = 3, rare_share: float = 0.02,
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], depth: int = 3, least_purity: float = 0.3) -> DataFrame:
     """Allow or block every page by rule, or else by the purity of its path template.
 
-    ``pages`` needs page_id and url; its other columns are left out.  The
-    rules label the addresses they cover, and those labels tell the purity of
-    the templates.  Returns page_id, host, path, rule, verdict, template and
+    ``pages`` needs page_id and url, and may have html; its other columns are
+    left out.  The rules label the addresses they cover, and the text of the
+    page labels all others (see :func:`readable`).  Those labels tell the
+    purity of the templates.  Returns page_id, host, path, rule, verdict, template and
     purity, one row for each row of ``pages``, repeated ones included.  An
     address without ``://`` has an empty host and path and is judged by that
-    host's (unlabelled) template, which allows it.
+    host's template.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    parsed = (pages.select("page_id", host.alias("host"), path.alias("path"))
+    quality = readable(F.col("html")) if "html" in pages.columns else F.lit(None).cast("boolean")
+    parsed = (pages.select("page_id", host.alias("host"), path.alias("path"), quality.alias("readable"))
               .withColumn("matched", matching_rule(F.col("host"), F.col("path"), rules))
               .withColumn("shape", path_shape(F.col("path"), depth)))
-    labelled = parsed.select("host", "shape", (F.col("matched.verdict") == "allow").alias("good"))
+    labelled = parsed.select("host", "shape", F.coalesce(F.col("matched.verdict") == "allow", "readable").alias("good"))
     purity = template_purity(labelled, depth)
     by_template = F.when(F.col("purity") < least_purity, "block").otherwise("allow")
     return (parsed.join(purity, ["host", "shape"], "left")
