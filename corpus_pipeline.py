@@ -33,10 +33,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Drop documents that hold ten consecutive words of a benchmark item."""
     configure(spark)
     tests = spark.read.parquet(f"{folder}/benchmark.parquet")
-    hit = phrase_index.find_passages(phrase_index.build_index(docs), tests).filter("n_hit > 0").select("doc_id").distinct()
+    # A key of id and text is never NULL and tells apart documents that share an id.
+    key = F.xxhash64("doc_id", "text")
+    hit = (phrase_index.find_passages(phrase_index.build_index(docs.withColumn("doc_id", key)), tests)
+           .filter("n_hit > 0").select(F.col("doc_id").alias("_key")).distinct())
     path = scratch_path(spark, "contaminated")
     hit.write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    return docs.withColumn("_key", key).join(spark.read.parquet(path), "_key", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
