@@ -80,9 +80,13 @@ def region_members(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 count = np.diff(bounds)
                 text = owners(bounds)
                 own = np.searchsorted(firsts, count, "right") - 1
-                # A set joins the band of its size, and the one below if it may have a partner there.
-                for band in (own, own - 1):
-                    takes = (count > 0) & (band >= 0) & (most[band] > 0) & (count <= partner[band])
+                # A set joins the band of its size, and all below in which it may have a partner.
+                for lower in range(len(firsts)):
+                    band = np.maximum(own - lower, 0)
+                    takes = (count > 0) & (own >= lower) & (count <= partner[band])
+                    if not takes.any():
+                        break
+                    takes &= most[band] > 0
                     n = np.where(takes, parts[band], 0)
                     start = np.cumsum(n) - n
                     use = takes[text]
