@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubtide.llm import (jaccard_join, language, lm_scoring, packing, phrase_index, repeated_text,
-                         secret_scan, shards, url_templates, vector_search)
+from hubtide.llm import (jaccard_join, language, lm_scoring, packing, phrase_index, quality_rules,
+                         repeated_text, secret_scan, shards, url_templates, vector_search)
 from hubtide.session import configure
 
 #: Which hosts and paths to allow or block whatever their template's record.
@@ -107,3 +107,11 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass all quality rules, with the counts that the basic rules go by."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_rules.judge(_table(spark, folder, "documents"), measures=counts)
+    return judged.select("doc_id", *counts, F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words").alias("base_failed"),
+                         F.isnull("broken_rule").alias("kept"))
