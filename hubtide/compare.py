@@ -11,7 +11,7 @@ import datetime as dt
 import decimal
 import math
 
-TABLES = ["hub_events", "lake_lines", "lake_objects", "activity_history", "actor_labels"]
+TABLES = ["hub_events", "lake_lines", "lake_objects", "lake_uploads", "first_upload_lines", "activity_history", "actor_labels"]
 
 
 def duckdb_connection(root: str):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubtide.plans import marts, quality, reports
+from hubtide.plans import marts, names, quality, reports, stars
 from hubtide.plans.warehouse import cluster_by_time as _cluster
 from hubtide.session import configure
 from hubtide.sources.tables import read_table
@@ -263,3 +263,15 @@ def org_bus_factor(spark, root):
 
 def pr_merge_rate(spark, root):
     return reports.pr_merge_rate(_events(spark, root))
+
+
+def first_response_time(spark, root):
+    return reports.first_response_time(_events(spark, root))
+
+
+def activity_full_names(spark, root):
+    return names.activity_full_names(_history(spark, root), _events(spark, root))
+
+
+def related_repos(spark, root):
+    return stars.related_repos(_events(spark, root))

@@ -334,15 +334,17 @@ def _time_to_close(events: DataFrame, event_type: str, number_path: str,
               T.StructField("pull_request", T.StructType(
                   [T.StructField("merged", T.BooleanType())]))]
     p = F.from_json("payload", T.StructType(fields))
-    base = unique_events(events.where(F.col("type") == event_type)).select(
-        F.col("repo.id").cast("bigint").alias("repo_id"), "created_at",
-        p.alias("p"))
-    base = base.select("repo_id", "created_at",
+    rows = events.where(F.col("type") == event_type).select(
+        "id", "lake_file", F.col("repo.id").cast("bigint").alias("repo_id"), "created_at", p.alias("p"))
+    rows = rows.select("id", "lake_file", "repo_id", "created_at",
                        F.col(f"p.{number_path}").alias("number"),
                        F.col("p.action").alias("action"),
                        F.coalesce(F.col("p.pull_request.merged"), F.lit(False)).alias("merged"))
-    base = base.where(F.col("repo_id").isNotNull() & F.col("created_at").isNotNull()
+    rows = rows.where(F.col("repo_id").isNotNull() & F.col("created_at").isNotNull()
                       & F.col("number").isNotNull())
+    # A bad copy must not displace a good one, and rows without an id are no copies.
+    base = first_delivery(rows, ["created_at", "repo_id", "number", "action", "merged"]) \
+        .unionByName(rows.where(F.col("id").isNull()))
     opened = (base.where(F.col("action") == "opened").groupBy("repo_id", "number")
               .agg(F.min("created_at").alias("opened_at")))
     closes = base.where(F.col("action") == "closed").select(
@@ -371,6 +373,37 @@ def issue_time_to_close(events: DataFrame) -> DataFrame:
     return _time_to_close(events, "IssuesEvent", "issue.number", False)
 
 
+def first_response_time(events: DataFrame) -> DataFrame:
+    """Per issue and pull request opened in the span: the first comment or
+    review by somebody other than the opener, and the seconds until it.
+
+    Issues and pull requests share one numbering per repository.  Each answer
+    meets only the one row of its item's opening.
+    """
+    number = T.StructType([T.StructField("number", T.LongType())])
+    p = F.from_json("payload", T.StructType([
+        T.StructField("action", T.StringType()), T.StructField("number", T.LongType()),
+        T.StructField("issue", number), T.StructField("pull_request", number)]))
+    numbers = {"IssuesEvent": "issue.number", "IssueCommentEvent": "issue.number",
+               "PullRequestEvent": "number", "PullRequestReviewEvent": "pull_request.number"}
+    item = F.coalesce(*[F.when(F.col("type") == kind, F.col(f"p.{path}")) for kind, path in numbers.items()])
+    rows = (events.where(F.col("type").isin(*numbers))
+            .select("type", F.col("repo.id").cast("bigint").alias("repo_id"), F.col("actor.id").alias("actor_id"), "created_at", p.alias("p"))
+            .select("type", "repo_id", "actor_id", "created_at", item.alias("number"), F.col("p.action").alias("action"))
+            .where("repo_id is not null and actor_id is not null and created_at is not null and number is not null"))
+    opening = F.col("type").isin("IssuesEvent", "PullRequestEvent")
+    opened = (rows.where(opening & (F.col("action") == "opened")).groupBy("repo_id", "number")
+              .agg(F.min(F.struct("created_at", "actor_id", "type")).alias("o"))
+              .select("repo_id", "number", F.when(F.col("o.type") == "IssuesEvent", "issue").otherwise("pull_request").alias("kind"),
+                      F.col("o.created_at").alias("opened_at"), F.col("o.actor_id").alias("opener_id")))
+    answers = (rows.where(~opening).join(opened, ["repo_id", "number"])
+               .where((F.col("created_at") >= F.col("opened_at")) & (F.col("actor_id") != F.col("opener_id")))
+               .groupBy("repo_id", "number").agg(F.min(F.struct("created_at", "actor_id")).alias("a")))
+    return opened.join(answers, ["repo_id", "number"], "left").select(
+        "repo_id", "number", "kind", "opened_at", "opener_id", F.col("a.created_at").alias("responded_at"), F.col("a.actor_id").alias("responder_id"),
+        (F.unix_seconds("a.created_at") - F.unix_seconds("opened_at")).alias("seconds_to_response"))
+
+
 # --- actors over time ---------------------------------------------------------------
 
 def rolling_active_users_7d(events: DataFrame) -> DataFrame:
@@ -520,19 +553,20 @@ def approx_distinct_actors_daily(events: DataFrame, rsd: float = 0.01) -> DataFr
 
 def approx_top_repos(events: DataFrame, support: float = 0.01,
                      error: float = 0.005) -> DataFrame:
-    """Repositories holding at least ``support`` of all rows.
+    """Repositories holding at least ``support`` of all rows, and none below
+    ``support - error``.
 
-    Counting is an aggregate with map-side partial combine, so each task
-    keeps one counter per repository it sees and the shuffle carries one
-    row per (task, repository).  Reported counts are exact, which satisfies
-    the bounds of an approximate heavy-hitter summary; repositories are
-    reported from ``support - error / 2`` of the rows upward.
+    A first pass sketches the frequent repositories: every task keeps a summary
+    of fixed size, and summaries merge into one of the same size, however many
+    repositories there are.  A second pass counts only the candidates, exactly.
     """
-    base = events.where(F.col("repo.id").isNotNull())
-    per = materialize(base.groupBy(F.col("repo.id").cast("bigint").alias("repo_id")).agg(
-        F.count(F.lit(1)).alias("events")))
-    n = per.agg(F.sum("events")).first()[0] or 0
-    return per.where(F.col("events") >= F.lit(n * (support - error / 2)))
+    rows = events.select(F.col("repo.id").cast("bigint").alias("repo_id")).where("repo_id is not null")
+    # At most 1 / (support - error) repositories can be frequent; a sketch of n counters errs by at most 4 / n of the rows.
+    candidates, counters = int(2 / (support - error)), int(16 / error)
+    found = rows.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(repo_id, {candidates}, {counters})").alias("top")).first()
+    frequent = [c["item"] for c in found["top"] or []]
+    counts = rows.where(F.col("repo_id").isin(frequent)).groupBy("repo_id").agg(F.count("*").alias("events"))
+    return counts.where(F.col("events") >= found["n"] * (support - error / 2))
 
 
 def approx_push_size_quantiles(events: DataFrame,

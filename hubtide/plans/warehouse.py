@@ -1,13 +1,13 @@
 """Writing the partitioned activity table.
 
-The table is Parquet partitioned by ``source_day`` then ``event_date``.
-Plain appends use the DataFrame writer.  Replacing source days (reloads,
-backfills, upserts) stages the new rows once in the shared checkpoint
-folder and then issues, per source day, a static-partition
-``INSERT OVERWRITE ... PARTITION (source_day = D, event_date)``: Spark then
-clears every ``event_date`` partition of that day, including ones the new
-load no longer fills, and leaves all other days untouched.  Parquet has no
-multi-partition transaction, so a writer lock file keeps writers to one.
+The table is a folder partitioned by ``source_day`` then ``event_date``, by
+default of Parquet files; ``fmt`` names any other file format of Spark, and
+further keywords are its options.  Plain appends use the DataFrame writer.
+Replacing source days (reloads, backfills, upserts, erasures) stages the new
+rows in the shared checkpoint folder, sets a copy of the days' old rows aside,
+and overwrites only partitions of those days.  Files have no transaction over
+several partitions: should an overwrite fail half-way, the old rows are put
+back, and a writer lock file keeps writers to one.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ from hubtide.session import (_fs, conf_override, path_exists, remove_own_path,
                              scratch_path)
 from hubtide.sources.tables import read_activity
 
+#: Formats whose tables are folders of files, which need the writer lock.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
+
 def lock_path(table: str) -> str:
     """The lock file of a table: beside its folder, so a rewrite leaves it alone."""
     parent, _, name = table.rstrip("/").rpartition("/")
@@ -36,7 +40,8 @@ def writer_lock(spark: SparkSession, table: str):
 
     The lock file names the application that holds it and since when.  A
     crashed writer leaves it behind; the next writer's error then tells which
-    file to delete once that application is known to be gone.  Tables written
+    file to delete once that application is known to be gone.  Yields a function
+    that adds a text to the file, for that error to show.  Tables written
     by a stream are refused: readers only see the files in the stream's log.
     """
     if path_exists(spark, f"{table.rstrip('/')}/_spark_metadata"):
@@ -47,11 +52,15 @@ def writer_lock(spark: SparkSession, table: str):
         holder = stream.readLine()
         stream.close()
         raise RuntimeError(f"{table} is locked by {holder}; if that writer is gone, delete {lock_path(table)}")
-    out = fs.create(hpath, True)
-    out.writeBytes(f"{spark.sparkContext.applicationId} since {dt.datetime.now(dt.timezone.utc).isoformat()}")
-    out.close()
+    holder = f"{spark.sparkContext.applicationId} since {dt.datetime.now(dt.timezone.utc).isoformat()}"
+
+    def note(text: str) -> None:
+        out = fs.create(hpath, True)
+        out.writeBytes(holder + text)
+        out.close()
+    note("")
     try:
-        yield
+        yield note
     finally:
         fs.delete(hpath, False)
 
@@ -65,10 +74,10 @@ def append_activity(df: DataFrame, table: str, fmt: str = "parquet",
     """Append activity rows to the table without deduplication.
 
     Existing rows are untouched; loading the same rows twice doubles them.
-    ``fmt`` and ``options`` are passed through to the writer; only Parquet
-    tables need the writer lock.
+    ``fmt`` and ``options`` are passed through to the writer; only tables of
+    files need the writer lock.
     """
-    with writer_lock(spark=df.sparkSession, table=table) if fmt == "parquet" else contextlib.nullcontext():
+    with writer_lock(spark=df.sparkSession, table=table) if fmt in FILE_FORMATS else contextlib.nullcontext():
         (_ordered(df).write.mode("append").format(fmt).options(**options)
          .partitionBy(*PARTITION_COLUMNS).save(table))
 
@@ -91,59 +100,52 @@ def cluster_by_time(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "event_date")
 
 
-def _register(spark: SparkSession, table: str, fmt: str) -> str:
+def _register(spark: SparkSession, table: str, fmt: str, options: dict) -> str:
     name = f"hubtide_activity_{uuid.uuid4().hex}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                      for f in ACTIVITY_SCHEMA.fields)
+    listed = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
     spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt} "
+              + (f"OPTIONS ({listed}) " if listed else "") +
               f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) "
               f"LOCATION '{table}'")
     return name
 
 
 def replace_source_days(spark: SparkSession, table: str, rows: DataFrame,
-                        days, fmt: str = "parquet") -> None:
-    """Make ``rows`` the full content of the given source days.
+                        days, fmt: str = "parquet", **options) -> None:
+    """Make ``rows`` the full content of the given source days, or change nothing.
 
     Every partition of those source days is replaced; a day listed in
     ``days`` with no rows ends up empty; all other source days are left as
-    they are.  ``rows`` are computed once (staged in the shared checkpoint
-    folder, which also cuts their lineage).  One day is swapped in with a
-    static-partition overwrite; several days with one dynamic-partition
-    overwrite followed by clearing the partitions the new rows no longer
-    fill.  If a swap fails, the staged rows are kept and the error names
-    their folder, so the load can be finished from them.
+    they are.  ``rows`` are computed before the table is touched (staged in the
+    shared checkpoint folder, which also cuts their lineage), and so is a copy of
+    the days' old rows.  If the overwrite then fails, on whichever day, the old
+    rows are put back and the error is raised.  A writer that dies in between
+    leaves its lock file, which names the folder with the old rows.
     """
     days = sorted({dt.date.fromisoformat(str(d)) for d in days})
-    stage = scratch_path(spark, "stage")
-    _ordered(rows).write.partitionBy(*PARTITION_COLUMNS).parquet(stage)
-    staged = read_activity(spark, stage)
-    name = _register(spark, table, fmt)
-    view = f"hubtide_stage_{uuid.uuid4().hex}"
-    data_cols = ", ".join(c for c in ACTIVITY_COLUMNS if c not in PARTITION_COLUMNS)
-
-    def swap_day(day):
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION "
-                  f"(source_day = DATE'{day.isoformat()}', event_date) "
-                  f"SELECT {data_cols}, event_date FROM {view} "
-                  f"WHERE source_day = DATE'{day.isoformat()}'")
-    try:
-        with writer_lock(spark, table):
-            staged.createOrReplaceTempView(view)
-            if len(days) == 1:
-                with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-                    for day in days:
-                        swap_day(day)
-            else:
-                _swap_many(spark, name, view, data_cols, table, stage, days, swap_day)
-    except Exception as exc:
-        raise RuntimeError(f"replacing source days failed; staged rows kept at {stage}") from exc
-    finally:
-        spark.catalog.dropTempView(view)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    # Only a completed swap may drop the staged copy.
-    if stage:
-        remove_own_path(spark, stage)
+    if not days:
+        return
+    new, old = scratch_path(spark, "stage"), scratch_path(spark, "replaced")
+    _ordered(rows).write.partitionBy(*PARTITION_COLUMNS).parquet(new)
+    with writer_lock(spark, table) as note:
+        stored = read_activity(spark, table, fmt, **options) if _partitions(spark, table, days) else read_activity(spark, new).limit(0)
+        stored.where(F.col("source_day").isin(days)).write.partitionBy(*PARTITION_COLUMNS).parquet(old)
+        note(f", replacing {days[0]} to {days[-1]}, whose old rows are in {old}")
+        name = _register(spark, table, fmt, options)
+        try:
+            _put_days(spark, name, table, new, days)
+        except Exception as failure:
+            try:
+                _put_days(spark, name, table, old, days)
+            except Exception:
+                raise RuntimeError(f"{days[0]} to {days[-1]} are incomplete; their old rows are kept in {old}") from failure
+            raise
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    remove_own_path(spark, new)
+    remove_own_path(spark, old)
 
 
 def _partitions(spark: SparkSession, base: str, days) -> set[tuple[str, str]]:
@@ -158,27 +160,40 @@ def _partitions(spark: SparkSession, base: str, days) -> set[tuple[str, str]]:
     return found
 
 
-def _swap_many(spark, name, view, data_cols, table, stage, days, swap_day) -> None:
-    """Swap several staged days in with one dynamic-partition overwrite,
-    then clear the partitions of those days that the new rows no longer
-    fill.  A stale NULL event_date partition is cleared by swapping its
-    whole day in again with a static overwrite."""
-    before = _partitions(spark, table, days)
-    staged_parts = _partitions(spark, stage, days)
-    with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION (source_day, event_date) "
-                  f"SELECT {data_cols}, source_day, event_date FROM {view}")
-    stale = before - staged_parts
-    null_days = sorted({d for d, e in stale if e == "__HIVE_DEFAULT_PARTITION__"})
-    with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-        for d, e in sorted(stale):
-            if d in null_days:
-                continue
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION "
-                      f"(source_day = DATE'{d}', event_date = DATE'{e}') "
-                      f"SELECT {data_cols} FROM {view} WHERE false")
-        for d in null_days:
-            swap_day(dt.date.fromisoformat(d))
+def _put_days(spark: SparkSession, name: str, table: str, source: str, days) -> None:
+    """Overwrite the days' partitions of table ``name`` with the rows staged in ``source``.
+
+    One day takes a static-partition overwrite, which also clears the event
+    dates that the new rows no longer fill.  Several days take one
+    dynamic-partition overwrite; their stale partitions are cleared after it,
+    a stale NULL event date by overwriting its whole day once more.
+    """
+    view = f"hubtide_stage_{uuid.uuid4().hex}"
+    read_activity(spark, source).createOrReplaceTempView(view)
+    columns = ", ".join(c for c in ACTIVITY_COLUMNS if c not in PARTITION_COLUMNS)
+
+    def put_day(day) -> None:
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION (source_day = DATE'{day}', event_date) "
+                  f"SELECT {columns}, event_date FROM {view} WHERE source_day = DATE'{day}'")
+    try:
+        if len(days) == 1:
+            with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+                put_day(days[0])
+            return
+        stale = _partitions(spark, table, days) - _partitions(spark, source, days)
+        with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (source_day, event_date) "
+                      f"SELECT {columns}, source_day, event_date FROM {view}")
+        whole = {day for day, date in stale if date == "__HIVE_DEFAULT_PARTITION__"}
+        with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            for day, date in sorted(stale):
+                if day not in whole:
+                    spark.sql(f"INSERT OVERWRITE {name} PARTITION (source_day = DATE'{day}', event_date = DATE'{date}') "
+                              f"SELECT {columns} FROM {view} WHERE false")
+            for day in sorted(whole):
+                put_day(day)
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
@@ -199,7 +214,7 @@ def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     remove_own_path(spark, stage)
 
 
-def copy_table(src: DataFrame, table: str) -> None:
+def copy_table(src: DataFrame, table: str, fmt: str = "parquet", **options) -> None:
     """Write activity rows as a new table (used to start from a snapshot)."""
     (_ordered(src.withColumn("count_commits", F.col("count_commits").cast("bigint")))
-     .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(table))
+     .write.mode("errorifexists").format(fmt).options(**options).partitionBy(*PARTITION_COLUMNS).save(table))
