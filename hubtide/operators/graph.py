@@ -17,15 +17,17 @@ from hubtide.session import conf_override, partitions_for
 from hubtide.session import ensure_rdd_checkpoint_dir as _ensure_checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, max_rounds: int = 10_000,
-                         checkpoint_every: int = 4) -> tuple[DataFrame, DataFrame]:
+def bipartite_components(edges: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
     """Connected components of a bipartite actor/repository graph.
 
     ``edges`` has columns ``actor`` and ``repo``.  Every repository starts
     with its own id as label; each round, an actor takes the smallest label
     of its repositories and a repository the smallest label of its actors
-    (or keeps its own if smaller).  When no label changes, every node holds
-    the smallest repository id of its component.  Returns (actor labels,
+    (or keeps its own if smaller).  It also hands that label to the repository
+    its old label names, and then takes over the label of the one its new label
+    names.  Labels so travel twice as far with every round, and long chains take few
+    rounds.  When no label changes, every node holds the smallest repository
+    id of its component.  Returns (actor labels,
     repository labels) with columns (node, label).  Raises if the labels do
     not settle within ``max_rounds`` (they always do for a finite graph).
     """
@@ -34,20 +36,24 @@ def bipartite_components(edges: DataFrame, max_rounds: int = 10_000,
     e = edges.select("actor", "repo").distinct().checkpoint()
     parts = partitions_for(spark, e.count())
     with conf_override(spark, "spark.sql.shuffle.partitions", str(parts)):
-        return _components_rounds(e, max_rounds, checkpoint_every)
+        return _components_rounds(e, max_rounds)
 
 
-def _components_rounds(e: DataFrame, max_rounds: int, checkpoint_every: int):
+def _components_rounds(e: DataFrame, max_rounds: int):
     repo_lab = e.select(F.col("repo").alias("node")).distinct() \
         .withColumn("label", F.col("node"))
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         actor_lab = (e.join(repo_lab.withColumnRenamed("node", "repo"), "repo")
                      .groupBy(F.col("actor").alias("node")).agg(F.min("label").alias("label")))
         pulled = (e.join(actor_lab.withColumnRenamed("node", "actor"), "actor")
                   .groupBy(F.col("repo").alias("node")).agg(F.min("label").alias("pulled")))
-        new_repo = (repo_lab.join(pulled, "node", "left")
-                    .select("node", F.least("label", F.coalesce("pulled", "label")).alias("label")))
-        new_repo = new_repo.checkpoint() if i % checkpoint_every == 0 else new_repo.cache()
+        offers = (repo_lab.join(pulled, "node").select(F.explode(F.array("node", "label")).alias("node"), "pulled")
+                  .groupBy("node").agg(F.min("pulled").alias("pulled")))
+        hooked = (repo_lab.join(offers, "node", "left")
+                  .select("node", F.least("label", F.coalesce("pulled", "label")).alias("label"))).cache()
+        ahead = hooked.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new_repo = hooked.join(ahead, "label").select("node", F.col("next").alias("label")).checkpoint()
+        hooked.unpersist()
         changed = (new_repo.join(repo_lab.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         repo_lab = new_repo

@@ -617,17 +617,21 @@ def org_bus_factor(events: DataFrame) -> DataFrame:
                                F.col("actor.id").alias("actor_id")).agg(
         F.sum("count_commits").alias("commits"),
         F.max(F.struct("created_at", F.col("org.login").alias("l"))).alias("latest"))
-    w = Window.partitionBy("org_id").orderBy(F.col("commits").desc(), "actor_id")
-    ranked = per_actor.select(
-        "org_id", "commits", "latest",
-        F.row_number().over(w).alias("n"),
-        F.sum("commits").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running"),
-        F.sum("commits").over(Window.partitionBy("org_id")).alias("total"))
-    out = ranked.groupBy("org_id").agg(
+    # Actors with equal commits count together: an organisation has few different numbers, but maybe many actors.
+    equal = per_actor.groupBy("org_id", "commits").agg(F.count(F.lit(1)).alias("actors"), F.max("latest").alias("latest"))
+    larger = Window.partitionBy("org_id").orderBy(F.col("commits").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    summed = equal.select(
+        "org_id", "commits", "actors", "latest",
+        F.coalesce(F.sum("actors").over(larger), F.lit(0)).alias("before"),
+        F.coalesce(F.sum(F.col("commits") * F.col("actors")).over(larger), F.lit(0)).alias("running"),
+        F.sum(F.col("commits") * F.col("actors")).over(Window.partitionBy("org_id")).alias("total"))
+    missing = F.col("total") - 2 * F.col("running")
+    half = (missing > 0) & (missing <= 2 * F.col("commits") * F.col("actors"))
+    out = summed.groupBy("org_id").agg(
         F.max("latest")["l"].alias("org_login"),
         F.first("total").alias("commits"),
-        F.count(F.lit(1)).alias("contributors"),
-        F.min(F.when(F.col("running") * 2 >= F.col("total"), F.col("n"))).alias("bus_factor"))
+        F.sum("actors").alias("contributors"),
+        F.min(F.when(half, F.col("before") + F.ceil(missing / (2 * F.col("commits"))))).alias("bus_factor"))
     return out.where(F.col("commits") > 0).select(
         "org_id", "org_login", F.col("commits").cast("bigint"), "contributors",
         F.col("bus_factor").cast("int"))

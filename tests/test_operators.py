@@ -97,6 +97,13 @@ def test_components_and_pagerank_small_graph(spark):
         assert math.isclose(got[n], v[i], rel_tol=1e-4)
 
 
+def test_long_chains_settle_in_few_rounds(spark):
+    order = np.random.default_rng(2).permutation(600).tolist()  # repositories in a row, each linked to the next
+    edges = spark.createDataFrame([(k, order[j]) for k in range(599) for j in (k, k + 1)], "actor long, repo long")
+    actors, repos = bipartite_components(edges, max_rounds=12)
+    assert {r.label for r in actors.union(repos).collect()} == {0} and repos.count() == 600
+
+
 def test_chain_roots_with_cycle(spark):
     links = [(2, 1), (3, 2), (4, 3), (10, 11), (11, 10), (12, 10), (20, 5)]
     df = spark.createDataFrame(links, "child long, parent long")
