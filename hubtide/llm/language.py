@@ -73,8 +73,11 @@ def learn_languages(docs: DataFrame, declared: str = "lang", documents: int = 20
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _log_likelihoods(text: Column, model) -> Column:
-    """Mean log-probability of a text's trigrams for each row of the model; NULL without letters."""
+def _log_likelihoods(text: Column, model, evidence: float) -> Column:
+    """Log-probability of a text for each row of the model; NULL without letters.
+
+    The mean over its trigrams counts for all of them, but ``evidence`` at most.
+    """
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = model.value
         for column in columns:
@@ -83,7 +86,7 @@ def _log_likelihoods(text: Column, model) -> Column:
                 cell, owner = _trigrams(data, offsets) if len(data) > 2 else (np.zeros(0, np.int64),) * 2
                 n = np.bincount(owner, minlength=end - first)
                 sums = np.stack([np.bincount(owner, row[cell], minlength=end - first) for row in table], axis=1)
-                found += [list(s / k) if k else None for s, k in zip(sums, n, strict=True)]
+                found += [list(s * min(1, evidence / k)) if k else None for s, k in zip(sums, n, strict=True)]
             yield pa.array(found, pa.list_(pa.float64()))
 
     return F.arrow_udf(score, "array<double>")(text)
@@ -103,17 +106,24 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], declared: str
     A document is rejected (accepted is false, language NULL) if it has no
     letters, or if its letters fit no language better than chance; a known
     declared language counts in its favour as much as ``trust`` tells.  NULL
-    and empty texts are rejected.  All other columns and rows are kept; columns
+    and empty texts are rejected.  Without any known language every text with
+    letters is accepted, in language NULL.  All other columns and rows are kept; columns
     with the names of the three new ones are replaced.
     """
     languages, table = model
     spark = docs.sparkSession
-    docs = docs.drop(*({"language", "confidence", "accepted"} - {declared, suffix, host}))
-    scored = docs.withColumn("_fit", _log_likelihoods(F.col("text"), spark.sparkContext.broadcast(table)))
+    kept = [c for c in docs.columns if c not in ("language", "confidence", "accepted")]
+    if not languages:
+        lettered = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
+        return docs.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"), lettered.alias("accepted"))
+    # The row stays apart from the columns added on the way, whatever its own are called.
+    group = F.coalesce(F.col(host).cast("string"), F.lit("")) if host else F.lit("")
+    hints = [(_code(F.col(c)) if c else F.lit(None).cast("string")).alias(name) for c, name in ((declared, "_declared"), (suffix, "_suffix"))]
+    scored = docs.select(F.struct(*kept).alias("row"), group.alias("_host"), *hints,
+                         _log_likelihoods(F.col("text"), spark.sparkContext.broadcast(table), evidence).alias("_fit"))
     names = F.array(*map(F.lit, languages))
     fits = F.slice("_fit", 1, len(languages))
-    group = F.coalesce(F.col(host).cast("string"), F.lit("")) if host else F.lit("")
-    counts = (scored.filter("_fit is not null").select(group.alias("_host"), F.array_position(fits, F.array_max(fits)).alias("k"))
+    counts = (scored.filter("_fit is not null").select("_host", F.array_position(fits, F.array_max(fits)).alias("k"))
               .groupBy("_host", "k").agg(F.count("*").alias("n")))
     path = scratch_path(spark, "host-languages")
     counts.write.parquet(path)
@@ -126,24 +136,22 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], declared: str
     path = scratch_path(spark, "host-priors")
     prior.write.parquet(path)
 
-    def hint(column: str | None) -> list[Column]:
-        if column is None:
-            return [F.lit(0.0)] * len(languages)
-        known = _code(F.col(column))
+    def hint(column: str) -> list[Column]:
+        known = F.col(column)
         other = (1 - trust) / max(1, len(languages) - 1)
         return [F.when(known == name, float(np.log(trust))).when(known.isin(languages), float(np.log(other))).otherwise(0.0) for name in languages]
 
-    said = hint(declared)
-    score = F.array(*[F.get("_fit", F.lit(k)) * evidence + F.coalesce(F.get("_prior", F.lit(k)), F.lit(float(np.log(everywhere[k])))) + a + b
-                      for k, (a, b) in enumerate(zip(said, hint(suffix), strict=True))])
-    joined = (scored.withColumn("_host", group).join(spark.read.parquet(path), "_host", "left").withColumn("_score", score)
+    said = hint("_declared")
+    score = F.array(*[F.get("_fit", F.lit(k)) + F.coalesce(F.get("_prior", F.lit(k)), F.lit(float(np.log(everywhere[k])))) + a + b
+                      for k, (a, b) in enumerate(zip(said, hint("_suffix"), strict=True))])
+    joined = (scored.join(spark.read.parquet(path), "_host", "left").withColumn("_score", score)
               .withColumn("_best", F.array_max("_score")))
     # Text in no language contradicts a declared one, just as text in another language does.
-    contradicted = F.when(_code(F.col(declared)).isin(languages), float(np.log((1 - trust) / max(1, len(languages) - 1)))).otherwise(0.0) if declared else F.lit(0.0)
-    best = F.array_max(F.array(*[F.get("_fit", F.lit(k)) * evidence + a for k, a in enumerate(said)]))
-    accepted = F.coalesce(best > F.element_at("_fit", -1) * evidence + contradicted, F.lit(False))
+    contradicted = F.when(F.col("_declared").isin(languages), float(np.log((1 - trust) / max(1, len(languages) - 1)))).otherwise(0.0)
+    best = F.array_max(F.array(*[F.get("_fit", F.lit(k)) + a for k, a in enumerate(said)]))
+    accepted = F.coalesce(best > F.element_at("_fit", -1) + contradicted, F.lit(False))
     confidence = 1 / F.aggregate("_score", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("_best")))
     return (joined.withColumns({"_accepted": accepted, "_confidence": confidence, "_language": F.get(names, (F.array_position("_score", F.col("_best")) - 1).cast("int"))})
-            .select(*[c for c in docs.columns if c not in ("language", "confidence", "accepted")],
+            .select("row.*",
                     F.when(F.col("_accepted"), F.col("_language")).alias("language"),
                     F.when(F.col("_accepted"), F.col("_confidence")).alias("confidence"), F.col("_accepted").alias("accepted")))

@@ -171,6 +171,17 @@ def credential_score(token: str, secret: Automaton, ordinary: Automaton) -> floa
     return max(log_likelihood(secret, word), log_likelihood(_RANDOM, word)) - plain
 
 
+def _free_tokens(text: str, spans: Sequence[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """Tokens that overlap none of the spans, which are ordered by start."""
+    at = covered = 0
+    for m in _TOKEN.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            covered = max(covered, spans[at][2])
+            at += 1
+        if covered <= m.start():
+            yield m
+
+
 def learn_formats(docs: DataFrame, documents: int = 20_000, examples: int = 5_000) -> tuple[Automaton, Automaton]:
     """Automata of credentials and of ordinary long tokens.
 
@@ -188,9 +199,7 @@ def learn_formats(docs: DataFrame, documents: int = 20_000, examples: int = 5_00
                     if kind == 0:
                         value = _ASSIGN.match(value)[2]
                     found.add((True, symbols(value)))
-                for m in _TOKEN.finditer(text):
-                    if not any(s < m.end() and m.start() < e for s, _, e in spans):
-                        found.add((False, symbols(m[0])))
+                found.update((False, symbols(m[0])) for m in _free_tokens(text, spans))
             yield pa.RecordBatch.from_pylist([{"secret": s, "word": w} for s, w in sorted(found)],
                                              pa.schema([("secret", pa.bool_()), ("word", pa.string())]))
 
@@ -232,12 +241,10 @@ def find_secrets(docs: DataFrame, formats: tuple[Automaton, Automaton], threshol
 def _spans(text: str, secret: Automaton, ordinary: Automaton, threshold: float) -> Sequence[tuple[int, int, int]]:
     found = known_spans(text)
     more = []
-    for m in _TOKEN.finditer(text):
+    for m in _free_tokens(text, found):
         token = m[0]
         if not token.strip("+/_=-"):
             continue
-        if any(s < m.end() and m.start() < e for s, _, e in found):
-            continue
         if credential_score(token, secret, ordinary) >= threshold:
             more.append((m.start(), 3, m.end()))
     return sorted(found + more) if more else found

@@ -106,7 +106,10 @@ def shuffle_into_shards(table: DataFrame, shards: int, seed: int = 0, block_rows
             .selectExpr("pid as _pid", "ends", f"transform(sequence(1, {shards}), s -> ends[s * {blocks} - 1]) as shard_ends"))
 
     content = [c for c, kind in table.dtypes if "map<" not in kind and "variant" not in kind]
-    permuted = (table.withColumn("_order", F.xxhash64(F.lit(seed), *content)).sortWithinPartitions("_order", F.xxhash64(F.lit(seed + 1), *content))
+    # The row stays apart from the columns added on the way, whatever its own are called.
+    content = [F.col("row")[c] for c in content]
+    permuted = (table.select(F.struct(*table.columns).alias("row"))
+                .withColumn("_order", F.xxhash64(F.lit(seed), *content)).sortWithinPartitions("_order", F.xxhash64(F.lit(seed + 1), *content))
                 .withColumns({"_pid": F.spark_partition_id(),
                               "_place": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)}))
     dealt = (permuted.join(ends, "_pid", "left")
@@ -118,4 +121,4 @@ def shuffle_into_shards(table: DataFrame, shards: int, seed: int = 0, block_rows
     shard_size = f"({rows}L div {shards} + if(shard < {rows}L % {shards}, 1L, 0L))"
     start = F.expr(f"(_bin % {blocks}) * ({shard_size} div {blocks}) + least(_bin % {blocks}, {shard_size} % {blocks})")
     return (dealt.withColumn("slot", start + F.row_number().over(within) - 1)
-            .select(*table.columns, "shard", F.col("slot").cast("long").alias("slot")))
+            .select("row.*", "shard", F.col("slot").cast("long").alias("slot")))

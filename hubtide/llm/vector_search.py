@@ -63,14 +63,19 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = 4096, rows: int = 4096) -> DataFrame:
     """The ``k`` highest inner products of every query with all other vectors.
 
-    Both tables have vec_id and vector, integers of one length (see
-    :func:`quantised`).  Returns query_id, rank (from 1), vec_id and score,
+    Both tables have vec_id and vector, integers (see :func:`quantised`).
+    Components that a shorter vector lacks count as zero.  Returns query_id, rank (from 1), vec_id and score,
     ties to smaller vec_id; fewer than ``k`` rows where there are fewer other
     vectors.  Rows that share the query's id are left out.  Queries are
     broadcast in blocks of ``block``; a task compares ``rows`` vectors at once.
     A repeated query gets one set of rows.
     """
     spark = vectors.sparkSession
+    vectors, queries = (t.select("vec_id", "vector") for t in (vectors, queries))
+    sizes = vectors.union(queries).agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if sizes[0] != sizes[1]:
+        filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(sizes[1]) - F.size("vector")))
+        vectors, queries = (t.withColumn("vector", filled) for t in (vectors, queries))
     results = None
     known = queries.dropDuplicates(["vec_id"]).toLocalIterator()
     while chunk := list(islice(known, block)):
