@@ -67,8 +67,8 @@ class _WordIds(dict):
 
 
 @cache
-def _word_ids(path: str, most: int = 500_000) -> _WordIds:
-    """One table for all tasks of a Python worker."""
+def _word_ids(path: str, most: int = 200_000) -> _WordIds:
+    """One tokenizer for all tasks of a Python worker."""
     return _WordIds(path, most)
 
 
@@ -87,16 +87,19 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 1, most: int = 4096)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(tokenizer)
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                rows = []
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    ids = words.encode(text or "") + last
-                    for piece, start in enumerate(range(0, len(ids), 4 * most)):
-                        part = ids[start:start + 4 * most]
-                        rows.append((doc, piece, start // 4, len(part) // 4, part))
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+        try:
+            for whole in batches:
+                for at in range(0, whole.num_rows, 256):
+                    batch = whole.slice(at, 256)
+                    rows = []
+                    for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                        ids = words.encode(text or "") + last
+                        for piece, start in enumerate(range(0, len(ids), 4 * most)):
+                            part = ids[start:start + 4 * most]
+                            rows.append((doc, piece, start // 4, len(part) // 4, part))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+        finally:
+            words.clear()  # the worker may go on with tasks of other stages
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, piece int, start long, length long, ids binary")

@@ -32,7 +32,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in blocks(batch.column(1), 4 << 20):
+            for first, end, data, offsets in blocks(batch.column(1), 2 << 20):
                 word, bounds = words(data, offsets, ALNUM)
                 shift = np.uint64(max(1, int(len(word)).bit_length()))
                 key = np.sort(word >> shift << shift | np.arange(len(word), dtype=np.uint64))

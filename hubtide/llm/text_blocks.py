@@ -25,15 +25,16 @@ SPACED[[0x20, *range(0x09, 0x0E)]] = False
 ALNUM = np.zeros(256, dtype=bool)
 ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
+_KEPT = 1 << 20
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1 modulo 2**64; the table is kept."""
+    """``base`` to the powers 0 to n - 1 modulo 2**64; a Python worker keeps the first million."""
     have = _powers[base]
     while len(have) < n:
         have = np.concatenate([have, have * np.uint64(pow(base, len(have), 2**64))])
-    _powers[base] = have
+    _powers[base] = have[:_KEPT].copy() if len(have) > _KEPT else have
     return have[:n]
 
 
