@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtide.schema import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, PARTITION_COLUMNS
-from hubtide.session import (_fs, conf_override, path_exists, remove_own_path,
+from hubtide.session import (_fs, conf_override, materialize, path_exists, remove_own_path,
                              scratch_path)
 from hubtide.sources.tables import read_activity
 
 #: Formats whose tables are folders of files, which need the writer lock.
 FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
+_DATA_COLUMNS = ", ".join(c for c in ACTIVITY_COLUMNS if c not in PARTITION_COLUMNS)
+
 
 def lock_path(table: str) -> str:
     """The lock file of a table: beside its folder, so a rewrite leaves it alone."""
@@ -170,7 +172,7 @@ def _put_days(spark: SparkSession, name: str, table: str, source: str, days) ->
     """
     view = f"hubtide_stage_{uuid.uuid4().hex}"
     read_activity(spark, source).createOrReplaceTempView(view)
-    columns = ", ".join(c for c in ACTIVITY_COLUMNS if c not in PARTITION_COLUMNS)
+    columns = _DATA_COLUMNS
 
     def put_day(day) -> None:
         spark.sql(f"INSERT OVERWRITE {name} PARTITION (source_day = DATE'{day}', event_date) "
@@ -196,6 +198,49 @@ def _put_days(spark: SparkSession, name: str, table: str, source: str, days) ->
         spark.catalog.dropTempView(view)
 
 
+def stored_files(spark: SparkSession, table: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Rows, files and bytes of every partition of the table."""
+    rows = spark.read.schema(ACTIVITY_SCHEMA).format(fmt).options(**options).load(table)
+    files = rows.groupBy(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).count()
+    return files.groupBy(*PARTITION_COLUMNS).agg(F.sum("count").alias("n_rows"), F.count("*").alias("files"), F.sum("size").alias("bytes"))
+
+
+def compact_files(spark: SparkSession, table: str, target: int = 128 << 20, fmt: str = "parquet", **options) -> DataFrame:
+    """Merge the small files of each partition into files of about ``target`` bytes.
+
+    Only partitions with more files than they need are rewritten, so a second
+    run rewrites nothing.  Their rows are stored in the shared folder first; if
+    the overwrite fails it is tried once more from there, and an error names the
+    folder.  Returns event_date, source_day, n_rows, files_before and files_after.
+    """
+    before = materialize(stored_files(spark, table, fmt, **options).withColumn("pieces", F.greatest(F.lit(1), F.ceil(F.col("bytes") / target))))
+    same = F.expr("source_day <=> _source_day and event_date <=> _event_date")
+    crowded = before.where("files > pieces").select(*[F.col(c).alias(f"_{c}") for c in PARTITION_COLUMNS], "pieces")
+    if not crowded.isEmpty():
+        stage, view = scratch_path(spark, "compact"), f"hubtide_stage_{uuid.uuid4().hex}"
+        with writer_lock(spark, table) as note:
+            rows = read_activity(spark, table, fmt, **options).join(crowded, same)
+            rows.withColumn("piece", F.pmod(F.xxhash64(*ACTIVITY_COLUMNS), "pieces")).select(*ACTIVITY_COLUMNS, "piece").write.parquet(stage)
+            note(f", merging files of partitions whose rows are in {stage}")
+            spark.read.parquet(stage).repartition(*PARTITION_COLUMNS, "piece").createOrReplaceTempView(view)
+            name = _register(spark, table, fmt, options)
+            merge = f"INSERT OVERWRITE {name} PARTITION (source_day, event_date) SELECT {_DATA_COLUMNS}, source_day, event_date FROM {view}"
+            try:
+                with conf_override(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                    try:
+                        spark.sql(merge)
+                    except Exception:
+                        spark.sql(merge)
+            except Exception as failure:
+                raise RuntimeError(f"merging files failed; the rows of the partitions are kept in {stage}") from failure
+            finally:
+                spark.catalog.dropTempView(view)
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+        remove_own_path(spark, stage)
+    after = stored_files(spark, table, fmt, **options).select(*[F.col(c).alias(f"_{c}") for c in PARTITION_COLUMNS], "n_rows", F.col("files").alias("files_after"))
+    return before.drop("n_rows").join(after, same).select("event_date", "source_day", "n_rows", F.col("files").alias("files_before"), "files_after")
+
+
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Replace the whole table with ``rows``, keeping its partition layout.
 

@@ -133,6 +133,21 @@ def test_catch_up_loads_complete_due_days_only(spark, table, workdir):
         jobs.catch_up_days(spark, f"{workdir}/lake", listing, "2024-01-02", "2024-01-01", path, fmt)
 
 
+def test_merged_files_keep_every_row(spark, table):
+    path, fmt = table
+    extra = read_activity(spark, path, fmt).where(F.col("source_day") == D1)
+    for _ in range(3):
+        warehouse.append_activity(extra.repartition(2), path, fmt)
+    before = _rows(spark, path, fmt)
+    small = {(r.source_day, r.event_date): r for r in warehouse.compact_files(spark, path, fmt=fmt).collect()}
+    assert _rows(spark, path, fmt) == before and all(r.files_after == 1 for r in small.values())
+    assert small[D1, None].files_before > 1 and small[D1, None].n_rows == 4 and small[D3, D1].files_before == 1
+    files = {r[0] for r in spark.read.format(fmt).load(path).select("_metadata.file_path").collect()}
+    again = warehouse.compact_files(spark, path, fmt=fmt).collect()
+    assert all(r.files_before == r.files_after == 1 for r in again)
+    assert files == {r[0] for r in spark.read.format(fmt).load(path).select("_metadata.file_path").collect()}
+
+
 def test_upload_states(spark, lake):
     write_hour(lake, "2024-01-02", 3, [])
     write_hour(lake, "2024-01-02", 4, [])
