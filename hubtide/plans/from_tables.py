@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hubtide.plans import event_tables as typed
 from hubtide.plans import marts, names, quality, reports, stars
 from hubtide.plans.warehouse import cluster_by_time as _cluster
-from hubtide.session import configure
+from hubtide.session import configure, scratch_path
 from hubtide.sources.tables import read_table
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -275,3 +276,12 @@ def activity_full_names(spark, root):
 
 def related_repos(spark, root):
     return stars.related_repos(_events(spark, root))
+
+
+def lockstep_stars(spark, root):
+    return stars.lockstep_stars(_events(spark, root))
+
+
+def event_tables(spark, root):
+    """Tables go to a fresh folder below the shared checkpoint folder."""
+    return typed.write_event_tables(spark, _events(spark, root), scratch_path(spark, "event-tables"))

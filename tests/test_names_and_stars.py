@@ -1,7 +1,7 @@
 """Name histories, related repositories and response times against plain loops."""
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -52,6 +52,29 @@ def test_related_repos_with_actors_who_star_nearly_everything(spark, many_stars)
         assert sorted(got[repo]) == [(k, o, -n, float(-s)) for k, (s, n, o) in enumerate(ranked[:10], 1)]
 
 
+@pytest.mark.parametrize(("repos", "days", "many_stars"), [(2, 3, 200), (2, 3, 6), (3, 5, 9), (1, 0, 200), (2, 0, 4)])
+def test_lockstep_stars_against_all_pairs(spark, repos, days, many_stars):
+    rng = np.random.default_rng(days)
+    first = {}
+    for actor, repo, hour in zip(rng.integers(0, 60, 260), rng.zipf(1.5, 260) % 30, rng.integers(0, 24 * 40, 260)):
+        first[int(actor), int(repo)] = int(hour) // 24 * 24 if days < 4 else int(hour)
+    first |= {(a, r): 100 + r for a in (70, 71, 72) for r in (1, 40, 41)}  # bought together
+    rows = [("e", "WatchEvent", (a, "u"), (r, "o/r"), "{}", _hours(h + again)) for (a, r), h in first.items() for again in (0, 30)]
+    rows += [("e", "WatchEvent", None, (1, "o/r"), "{}", START), ("e", "WatchEvent", (1, "u"), (55, "o/r"), "{}", None), ("e", "PushEvent", (5, "u"), (999, "o/r"), "{}", START)]
+    pairs, want = defaultdict(set), defaultdict(set)
+    for (a, r), h in first.items():
+        for b in range(80):
+            if b != a and (b, r) in first and abs(first[b, r] - h) <= 24 * days:
+                pairs[a, b].add(r)
+    for (a, _), shared in pairs.items():
+        for r in shared if len(shared) >= repos else ():
+            want[r].add(a)
+    got = {r.repo_id: tuple(r)[1:] for r in stars.lockstep_stars(spark.createDataFrame(rows, EVENT), repos, days, many_stars).collect()}
+    fans = Counter(r for _, r in first)
+    assert got == {r: (n, len(want[r]), len(want[r]) / n) for r, n in fans.items()}
+    assert sum(map(len, want.values())) >= 6
+
+
 def test_first_response_on_a_busy_item(spark):
     def event(kind, number, actor, hour, action="created"):
         inner = {"PullRequestEvent": '"number":%d', "PullRequestReviewEvent": '"pull_request":{"number":%d}'}.get(kind, '"issue":{"number":%d}')
