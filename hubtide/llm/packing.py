@@ -3,9 +3,9 @@
 Packing solves the configuration linear program over the histogram of
 lengths: which combinations of lengths fill a sequence, and how often each is
 used.  A price for each length, changed by multiplicative weights, drives a
-knapsack dynamic program that proposes combinations; whole multiples of them
-are used at once.  The histogram has at most one entry for each length, so
-this part costs the same for any number of documents.
+knapsack dynamic program that proposes combinations.  The solution is then
+rounded to whole sequences.  The histogram has at most one entry for each
+length, so this part costs the same for any number of documents.
 """
 
 from __future__ import annotations
@@ -106,76 +106,98 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 1, most: int = 4096)
 
 
 def _knapsack(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each capacity, the index of a length in the best-priced filling, or -1."""
-    best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    """The worth of the best-priced filling of each room up to ``capacity``."""
+    best = np.zeros(capacity + 1)
     upto = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for room in range(int(lengths[0]), capacity + 1):
-        value = best[room - lengths[:upto[room]]] + prices[:upto[room]]
-        k = int(value.argmax())
-        if value[k] > best[room - 1]:
-            best[room], choice[room] = value[k], k
-        else:
-            best[room], choice[room] = best[room - 1], -2
-    return choice
+        best[room] = max(best[room - 1], (best[room - lengths[:upto[room]]] + prices[:upto[room]]).max())
+    return best
+
+
+def solve_configurations(lengths: np.ndarray, asked: np.ndarray, capacity: int, phases: int = 100, gap: float = 0.002,
+                         rate: float = 0.1) -> tuple[dict[tuple[int, ...], float], float]:
+    """A fractional solution of the configuration linear program, and a lower bound for every solution.
+
+    The program asks how often to use each combination of lengths so that all
+    ``asked`` pieces are covered by the fewest sequences.  Each phase covers the whole
+    demand once more, by combinations worth at most ``gap`` less than the best at the
+    present prices; among these, lengths that lag behind go first.  Then multiplicative
+    weights lower the prices of lengths covered too often and raise those of lengths
+    that no best combination holds.  The solution is the mean
+    over all phases.  By duality, the demand's worth over the worth of the best
+    combination bounds the optimum from below; the work ends within ``gap`` of that.
+    """
+    price, covered, bound = lengths / capacity, np.zeros(len(lengths)), 0.0
+    total: dict[tuple[int, ...], float] = {}
+    for phase in range(1, phases + 1):
+        best = _knapsack(lengths, price, capacity)
+        bound = max(bound, float(asked @ price / best[capacity]))
+        due = asked * float(phase)
+        for k in range(len(lengths) - 1, -1, -1):
+            while covered[k] < due[k] - 1e-6:
+                items, room, spare = [k], capacity - int(lengths[k]), gap * best[capacity]
+                while best[room] > 0:
+                    fits = int(np.searchsorted(lengths, room, "right"))
+                    loss = best[room] - best[room - lengths[:fits]] - price[:fits]
+                    near = np.flatnonzero(loss <= spare)
+                    if not len(near):  # as good as a smaller room
+                        room = int(np.searchsorted(best, best[room]))
+                        spare = max(spare, 1e-12)
+                        continue
+                    behind = near[covered[near] < due[near] - 1e-6]
+                    item = int(behind[-1] if len(behind) else near[np.argmin(covered[near] / due[near])])
+                    spare -= max(float(loss[item]), 0.0)
+                    items.append(item)
+                    room -= int(lengths[item])
+                used, times = np.unique(items, return_counts=True)
+                lacking = (due[used] - covered[used]) / times
+                amount = float(lacking[lacking > 1e-6].min())
+                covered[used] += amount * times
+                total[tuple(items)] = total.get(tuple(items), 0.0) + amount
+        if sum(total.values()) / phase <= (1 + gap) * bound:
+            break
+        missed = 1 - (price + best[capacity - lengths]) / best[capacity]
+        price = price * np.exp(missed - rate * np.minimum(covered / due - 1, 1))
+    return {items: amount / phase for items, amount in total.items()}, bound
 
 
-def plan_patterns(counts: dict[int, int], capacity: int, rounds: int = 40, rate: float = 0.2) -> list[Pattern]:
+def plan_patterns(counts: dict[int, int], capacity: int) -> list[Pattern]:
     """Combinations of lengths, with their multiplicities, that use up ``counts``.
 
-    Prices start at the lengths themselves, the dual solution of perfectly
-    filled sequences.  Each round deals out part of the demand to the best
-    combination for each length, then raises the prices of lengths that lag
-    behind.  The last round deals out all that is left, filling gaps with the
-    longest length that fits.
+    The configuration program's solution is rounded down, without the pieces that
+    it asks for beyond the demand.  What is left, about one piece for each place in
+    a combination, is put where it fits best.
     """
     lengths = np.array(sorted(k for k, n in counts.items() if n), np.int64)
-    asked = np.array([counts[k] for k in lengths.tolist()], np.int64)
-    left, weight = asked.copy(), np.ones(len(lengths))
+    left = np.array([counts[k] for k in lengths.tolist()], np.int64)
+    if not len(lengths):
+        return []
     patterns: list[Pattern] = []
-    for turn in range(rounds + 1):
-        open_ = np.flatnonzero(left)
-        if not len(open_):
-            break
-        final = turn == rounds
-        choice = _knapsack(lengths[open_], lengths[open_] * weight[open_], capacity)
-        for k in open_[::-1].tolist():
-            while left[k]:
-                items, room, taken = [k], capacity - int(lengths[k]), {k: 1}
-                while room >= lengths[open_[0]]:
-                    while choice[room] == -2:
-                        room -= 1
-                    if choice[room] < 0:
-                        break
-                    item = int(open_[choice[room]])
-                    if left[item] <= taken.get(item, 0):
-                        break
-                    taken[item] = taken.get(item, 0) + 1
-                    items.append(item)
-                    room -= int(lengths[item])
-                room = capacity - int(lengths[items].sum())
-                complete = room < lengths[open_[0]] or choice[room] == -1
-                if not complete and not final and room > capacity // 200:
-                    break
-                fit = int(np.searchsorted(lengths, room, "right")) - 1
-                while fit >= 0 and final:
-                    if left[fit] > taken.get(fit, 0):
-                        taken[fit] = taken.get(fit, 0) + 1
-                        items.append(fit)
-                        room -= int(lengths[fit])
-                        fit = min(fit, int(np.searchsorted(lengths, room, "right")) - 1)
-                    else:
-                        fit -= 1
-                times = min(int(left[i]) // n for i, n in taken.items())
-                if not final:
-                    times = min(times, max(1, int(left[k] * rate)))
-                for i, n in taken.items():
-                    left[i] -= n * times
-                patterns.append((lengths[items].tolist(), times))
-                if not final:
-                    break
-        lag = left / asked
-        weight = np.clip(weight * np.exp(0.02 * (lag - (left.sum() / asked.sum()))), 0.9, 1.1)
-    return patterns
+    solution, _ = solve_configurations(lengths, left, capacity)
+    for items, amount in sorted(solution.items(), key=lambda s: (-int(lengths[list(s[0])].sum()), s[0])):
+        turns = int(amount + 1e-6)
+        while turns and (items := [i for k, i in enumerate(items) if left[i] > items[:k].count(i)]):
+            used, each = np.unique(items, return_counts=True)
+            times = min(turns, int((left[used] // each).min()))
+            left[used] -= times * each
+            turns -= times
+            patterns.append((lengths[items].tolist(), times))
+    return patterns + _best_fit(np.repeat(lengths, left).tolist(), capacity)
+
+
+def _best_fit(lengths: list[int], capacity: int) -> list[Pattern]:
+    """Put each piece, longest first, into the open sequence that it fills best."""
+    rooms: list[list[list[int]]] = [[] for _ in range(capacity + 1)]
+    is_open = np.zeros(capacity + 1, bool)
+    for length in sorted(lengths, reverse=True):
+        room = length + int(is_open[length:].argmax())
+        items = rooms[room].pop() if is_open[room] else []
+        is_open[room] = bool(rooms[room])
+        items.append(length)
+        rest = capacity - sum(items)
+        rooms[rest].append(items)
+        is_open[rest] = True
+    return [(items, 1) for same in rooms for items in same]
 
 
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
