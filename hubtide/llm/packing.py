@@ -13,6 +13,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -55,10 +56,16 @@ class _WordIds(dict):
             else:
                 ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) >= self.most:
-            self.clear()
+            self.forget()
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Keep the quarter that was met first, since common words come early."""
+        early = list(islice(self.items(), self.most // 4))
+        self.clear()
+        self.update(early)
+
     def encode(self, text: str) -> bytes:
         data = text.encode()
         if b"<|" not in data:  # special tokens are told by their case
@@ -99,7 +106,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 1, most: int = 4096)
                             rows.append((doc, piece, start // 4, len(part) // 4, part))
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
         finally:
-            words.clear()  # the worker may go on with tasks of other stages
+            words.forget()  # the worker may go on with tasks of other stages
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, piece int, start long, length long, ids binary")
