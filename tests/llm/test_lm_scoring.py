@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -36,3 +37,13 @@ def test_every_word_and_pair_counts(spark):
     counts = lm_scoring.count_bigrams(docs, labels, {"toxic": "toxic = 1"})
     assert counts.select("word").distinct().count() == counts.count() == 100_000
     assert len(lm_scoring.score_documents(docs, labels, {"toxic": "toxic = 1"}).collect()) == 51
+
+
+def test_pairs_are_not_left_on_disk(spark):
+    def size():
+        return sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if f.is_file())
+
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}x{i}" for k in range(2000))) for i in range(50)], "doc_id long, text string")
+    before = size()
+    lm_scoring.score_documents(docs, spark.createDataFrame([(0, 1)], "doc_id long, toxic int"), {"toxic": "toxic = 1"})
+    assert size() - before < 500_000  # 100,000 pairs take five bytes or more each
