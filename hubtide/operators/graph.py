@@ -91,13 +91,15 @@ def _pagerank_sweeps(e: DataFrame, damping: float, rel_tol: float, max_sweeps: i
     a_deg = e.groupBy("actor").agg(F.count(F.lit(1)).alias("a_deg"))
     r_deg = e.groupBy("repo").agg(F.count(F.lit(1)).alias("r_deg"))
     # Each edge carries the share of its endpoint's score it passes on.
-    w = (e.join(a_deg, "actor").join(r_deg, "repo")
+    w = (e.join(a_deg.hint("merge"), "actor").join(r_deg.hint("merge"), "repo")
          .select("actor", "repo", (1.0 / F.col("a_deg")).alias("w_a"),
                  (1.0 / F.col("r_deg")).alias("w_r")))
     # Two copies of the edges, hash-partitioned like the score vectors the
-    # aggregates produce, so each sweep shuffles only the messages.
-    w_by_actor = w.repartition(parts, "actor").checkpoint()
-    w_by_repo = w.repartition(parts, "repo").checkpoint()
+    # aggregates produce and sorted, so each sweep shuffles only the messages.
+    # Merge joins keep the vectors on the executors: a broadcast would send
+    # one through the driver with every half sweep.
+    w_by_actor = w.repartition(parts, "actor").sortWithinPartitions("actor").checkpoint()
+    w_by_repo = w.repartition(parts, "repo").sortWithinPartitions("repo").checkpoint()
     counts = w_by_actor.agg(F.countDistinct("actor").alias("a"),
                             F.countDistinct("repo").alias("r")).first()
     n = counts["a"] + counts["r"]
@@ -112,12 +114,12 @@ def _pagerank_sweeps(e: DataFrame, damping: float, rel_tol: float, max_sweeps: i
               .repartition(parts, "actor").checkpoint())
 
     def to_repos(a):
-        return (w_by_actor.join(a, "actor").groupBy("repo")
+        return (w_by_actor.join(a.hint("merge"), "actor").groupBy("repo")
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("w_a") * F.col("rank")))
                      .alias("rank")))
 
     def to_actors(r):
-        return (w_by_repo.join(r, "repo").groupBy("actor")
+        return (w_by_repo.join(r.hint("merge"), "repo").groupBy("actor")
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("w_r") * F.col("rank")))
                      .alias("rank")))
 
@@ -135,12 +137,12 @@ def _pagerank_sweeps(e: DataFrame, damping: float, rel_tol: float, max_sweeps: i
             r_rank = to_repos(a_rank)
             a_rank = to_actors(r_rank)
         r_rank, a_rank = r_rank.checkpoint(), a_rank.checkpoint()
-        delta = (a_rank.join(start_a.withColumnRenamed("rank", "old"), "actor")
+        delta = (a_rank.join(start_a.withColumnRenamed("rank", "old").hint("merge"), "actor")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
         if delta is not None and delta * factor < target:
-            actors_out = a_rank.join(a_deg, "actor").select(
+            actors_out = a_rank.join(a_deg.hint("merge"), "actor").select(
                 F.col("actor").alias("node"), "rank", F.col("a_deg").alias("degree"))
-            repos_out = r_rank.join(r_deg, "repo").select(
+            repos_out = r_rank.join(r_deg.hint("merge"), "repo").select(
                 F.col("repo").alias("node"), "rank", F.col("r_deg").alias("degree"))
             return actors_out, repos_out
     raise RuntimeError("PageRank did not converge")

@@ -111,3 +111,9 @@ def test_chain_roots_with_cycle(spark):
     assert got[2] == (1, 1) and got[3] == (1, 2) and got[4] == (1, 3)
     assert got[20] == (5, 1)
     assert got[10] == (None, None) and got[11] == (None, None) and got[12] == (None, None)
+
+
+def test_pagerank_sends_no_scores_through_the_driver(spark):
+    _, repos = bipartite_pagerank(spark.createDataFrame([(1, 10), (2, 10), (2, 11)], "actor long, repo long"))
+    repos.collect()
+    assert "Broadcast" not in repos._jdf.queryExecution().executedPlan().toString()
