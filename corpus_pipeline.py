@@ -10,19 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtide.llm import jaccard_join, language, phrase_index, queries, secret_scan
-from hubtide.session import configure, scratch_path
+from hubtide.session import DROP_SHUFFLES, configure, scratch_path
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Settings for all stages: each one's shuffle files go when its result is written, not during the next."""
+    configure(spark).conf.set(DROP_SHUFFLES, "true")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in no language, and note the language found."""
-    configure(spark)
+    _prepare(spark)
     found = language.identify(docs, language.learn_languages(docs)).filter("accepted")
     return found.withColumn("lang", F.col("language")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    configure(spark)
+    _prepare(spark)
     groups = jaccard_join.near_duplicate_groups(docs)
     first = groups.filter("doc_id <=> component_id").select(F.coalesce("doc_id", F.lit(-1)).alias("_doc"), F.col("digest").alias("_digest"))
     keyed = docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_digest": F.xxhash64("text")})
@@ -31,7 +36,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    configure(spark)
+    _prepare(spark)
     tests = spark.read.parquet(f"{folder}/benchmark.parquet")
     # A key of id and text is never NULL and tells apart documents that share an id.
     key = F.xxhash64("doc_id", "text")
@@ -44,14 +49,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts by a mark; no document goes."""
-    configure(spark)
+    _prepare(spark)
     found = secret_scan.find_secrets(docs, secret_scan.learn_formats(docs))
     return secret_scan.redact(found).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
-    configure(spark)
+    _prepare(spark)
     return queries.pack_documents(docs)
 
 
